@@ -12,11 +12,16 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockline import params
-from dockline.plans import hourly, marts, staging
-from dockline.session import use_utc
-from dockline.sources import raw
+from dockline.functions.scalars import truncate_to_hour, ts_literal
+from dockline.operators import latest, merge
+from dockline.plans import hourly, incremental, ingest, marts, staging
+from dockline.schemas import STATION_VALUES
+from dockline.session import new_work_dir, use_utc
+from dockline.sources import payloads, raw
+from dockline.sources.store import TableStore
 
 
 def _logs(spark: SparkSession, data_dir: str):
@@ -133,3 +138,199 @@ def station_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_problem_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     log, _ = _logs(spark, data_dir)
     return marts.station_problem_daily(hourly.int_bikes_docked_hourly(log), staging.stg_station_snapshot(log))
+
+
+# --- landed payloads ----------------------------------------------------
+
+
+def _station_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return raw.station_payloads(spark, data_dir)
+
+
+def _weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return raw.weather_payloads(spark, data_dir)
+
+
+def parse_station_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.parse_station_payloads(_station_payloads(spark, data_dir))
+
+
+def station_payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.station_payload_rejects(_station_payloads(spark, data_dir))
+
+
+def resolve_station_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.resolve_station_capacity(_station_payloads(spark, data_dir))
+
+
+def station_payload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.station_payload_summary(_station_payloads(spark, data_dir))
+
+
+def preview_station_payload(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    return payloads.preview_station_payload(_station_payloads(spark, data_dir), n)
+
+
+def check_station_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.check_station_capacity(_station_payloads(spark, data_dir))
+
+
+def parse_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.parse_weather_payloads(_weather_payloads(spark, data_dir))
+
+
+def weather_payload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.weather_payload_summary(_weather_payloads(spark, data_dir))
+
+
+def preview_weather_payload(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    return payloads.preview_weather_payload(_weather_payloads(spark, data_dir), n)
+
+
+# --- keyed raw tables, ingest and merges ---------------------------------
+
+
+def _store(spark: SparkSession, label: str) -> TableStore:
+    return TableStore(spark, new_work_dir(spark, label))
+
+
+def upsert_station_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the station load log into the keyed table, stored and read back."""
+    log, _ = _logs(spark, data_dir)
+    store = _store(spark, "station-table")
+    ingest.build_station_table(store, log)
+    return ingest.read_station_table(store)
+
+
+def upsert_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the weather load log into the keyed hourly table, stored and read back."""
+    _, wlog = _logs(spark, data_dir)
+    store = _store(spark, "weather-table")
+    ingest.build_weather_table(store, wlog)
+    return ingest.read_weather_table(store)
+
+
+def ingest_station_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed station table from the log, then the landed responses upserted into it."""
+    log, _ = _logs(spark, data_dir)
+    store = _store(spark, "ingest-stations")
+    ingest.build_station_table(store, log)
+    ingest.ingest_station_batch(store, raw.station_payloads(spark, data_dir), "landed")
+    return ingest.read_station_table(store)
+
+
+def ingest_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed weather table from the log, then the landed responses upserted into it."""
+    _, wlog = _logs(spark, data_dir)
+    store = _store(spark, "ingest-weather")
+    ingest.build_weather_table(store, wlog)
+    ingest.ingest_weather_batch(store, raw.weather_payloads(spark, data_dir), "landed")
+    return ingest.read_weather_table(store)
+
+
+def _weather_split(wlog: DataFrame, t: datetime | None) -> datetime:
+    return t if t is not None else params.default_split(wlog)
+
+
+def merge_by_key(spark: SparkSession, data_dir: str, t: datetime | None = None) -> DataFrame:
+    """Hourly weather built from loads before ``t``, merged with the rebuild from later loads."""
+    _, wlog = _logs(spark, data_dir)
+    t = _weather_split(wlog, t)
+    target = staging.stg_weather_hourly(incremental.loaded_before(wlog, t))
+    batch = staging.stg_weather_hourly(wlog.where(F.col("loaded_at_utc") >= ts_literal(t)))
+    return merge.merge_by_key(target, batch, ["date_hour_utc"])
+
+
+def merge_schema_change(spark: SparkSession, data_dir: str, t: datetime | None = None) -> DataFrame:
+    """As ``merge_by_key`` with a target lacking cloud cover and a batch lacking pressure."""
+    _, wlog = _logs(spark, data_dir)
+    t = _weather_split(wlog, t)
+    target = staging.stg_weather_hourly(incremental.loaded_before(wlog, t)).drop("cloud_cover_pct")
+    batch = staging.stg_weather_hourly(wlog.where(F.col("loaded_at_utc") >= ts_literal(t))).drop("pressure_hpa")
+    return merge.merge_schema_change(target, batch, ["date_hour_utc"], "sync_all_columns")
+
+
+def trailing_window(spark: SparkSession, data_dir: str, as_of: datetime | None = None, days: int = 30) -> DataFrame:
+    """Staged readings from ``days`` before ``as_of`` on (no upper bound)."""
+    log, _ = _logs(spark, data_dir)
+    start = hourly.horizon_start(_as_of(log, as_of), days)
+    return staging.stg_station_snapshot(incremental.lookback_slice(log, start))
+
+
+def _split(log: DataFrame, t: datetime | None) -> datetime:
+    return t if t is not None else params.default_split(log)
+
+
+def lookback_slice(spark: SparkSession, data_dir: str, t: datetime | None = None) -> DataFrame:
+    """Staged readings an hourly refresh after loads up to ``t`` must recompute."""
+    log, _ = _logs(spark, data_dir)
+    target = hourly.int_bikes_docked_hourly(incremental.loaded_before(log, _split(log, t)))
+    cutoff = incremental.hourly_cutoff(target, incremental.DOCKED_LOOKBACK)
+    return staging.stg_station_snapshot(incremental.lookback_slice(log, cutoff))
+
+
+def latest_per_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's latest staged reading within each UTC hour."""
+    log, _ = _logs(spark, data_dir)
+    rows = staging.keyed_station_rows(log)
+    picked = latest.latest_per_bucket(
+        rows,
+        ["station_id"],
+        truncate_to_hour("snapshot_ts_utc"),
+        "date_hour_utc",
+        ["snapshot_ts_utc", "loaded_at_utc"],
+        ["snapshot_ts_utc", *STATION_VALUES],
+    )
+    staged = staging.staged_columns(picked.drop("date_hour_utc"))
+    return staged.withColumn("date_hour_utc", truncate_to_hour("snapshot_ts_utc"))
+
+
+def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's latest staged reading over all history."""
+    log, _ = _logs(spark, data_dir)
+    picked = marts.latest_reading_per_station(log)
+    return staging.staged_columns(picked)
+
+
+def docked_hourly_incremental(spark: SparkSession, data_dir: str, t: datetime | None = None) -> DataFrame:
+    """Stored docked table built from loads before ``t``, then refreshed once from the whole log."""
+    log, _ = _logs(spark, data_dir)
+    store = _store(spark, "docked-incremental")
+    target = hourly.int_bikes_docked_hourly(incremental.loaded_before(log, _split(log, t)))
+    store.write("docked", incremental._partitioned(target, "date_hour_utc"), incremental.PART)
+    incremental.refresh_stored_hourly(
+        store, "docked", lambda c: incremental.docked_slice(log, c), incremental.DOCKED_LOOKBACK
+    )
+    return store.read("docked").select(*target.columns)
+
+
+def moved_hourly_incremental(spark: SparkSession, data_dir: str, t: datetime | None = None) -> DataFrame:
+    """Stored ride-estimate table built from loads before ``t``, then refreshed once."""
+    log, _ = _logs(spark, data_dir)
+    store = _store(spark, "moved-incremental")
+    early = incremental.loaded_before(log, _split(log, t))
+    target = hourly.int_bikes_moved_hourly(hourly.int_bikes_docked_hourly(early))
+    store.write("moved", incremental._partitioned(target, "date_hour_utc"), incremental.PART)
+    incremental.refresh_stored_hourly(
+        store, "moved", lambda c: incremental.moved_slice(log, c), incremental.MOVED_LOOKBACK
+    )
+    return store.read("moved").select(*target.columns)
+
+
+def daily_weather_rides_incremental(
+    spark: SparkSession, data_dir: str, t: datetime | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Stored daily mart built from loads before ``t``, then refreshed once from both logs."""
+    log, wlog = _logs(spark, data_dir)
+    as_of = _as_of(log, as_of)
+    t = _split(log, t)
+    store = _store(spark, "daily-incremental")
+    early = incremental.loaded_before(log, t)
+    early_w = staging.stg_weather_hourly(incremental.loaded_before(wlog, t))
+    moved = hourly.int_bikes_moved_hourly(hourly.int_bikes_docked_hourly(early))
+    target = marts.mart_daily_weather_rides(moved, early_w, as_of)
+    store.write("daily", incremental._partitioned(target, "date"), incremental.PART)
+    incremental.refresh_stored_daily(store, "daily", log, staging.stg_weather_hourly(wlog), as_of)
+    return store.read("daily").select(*target.columns)
