@@ -9,15 +9,15 @@ work is in ``dockline.plans``, ``dockline.operators`` and
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline import params
 from dockline.functions.scalars import truncate_to_hour, ts_literal
-from dockline.operators import latest, merge
-from dockline.plans import hourly, incremental, ingest, marts, staging
+from dockline.operators import history, latest, merge, quality
+from dockline.plans import checks, hourly, incremental, ingest, marts, staging
 from dockline.schemas import STATION_VALUES
 from dockline.session import new_work_dir, use_utc
 from dockline.sources import payloads, raw
@@ -192,6 +192,12 @@ def preview_weather_payload(spark: SparkSession, data_dir: str, n: int = 5) -> D
 # --- keyed raw tables, ingest and merges ---------------------------------
 
 
+HISTORY_SCHEMA = (
+    "station_id string, name string, capacity int, latitude double, longitude double, "
+    "updated_at timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz"
+)
+
+
 def _store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, new_work_dir(spark, label))
 
@@ -334,3 +340,70 @@ def daily_weather_rides_incremental(
     store.write("daily", incremental._partitioned(target, "date"), incremental.PART)
     incremental.refresh_stored_daily(store, "daily", log, staging.stg_weather_hourly(wlog), as_of)
     return store.read("daily").select(*target.columns)
+
+
+# --- data quality -------------------------------------------------------
+
+
+def _checked_relations(log: DataFrame, wlog: DataFrame):
+    return (
+        merge.upsert_station_snapshots(log),
+        merge.upsert_weather_hourly(wlog),
+        staging.stg_station_snapshot(log),
+        staging.stg_weather_hourly(wlog),
+        hourly.int_bikes_docked_hourly(log),
+    )
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    log, wlog = _logs(spark, data_dir)
+    return checks.not_null_violations(*_checked_relations(log, wlog))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    log, wlog = _logs(spark, data_dir)
+    return checks.quality_report(*_checked_relations(log, wlog))
+
+
+def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
+    log, _ = _logs(spark, data_dir)
+    return quality.check_unique_combination(log, ["station_id", "snapshot_ts_utc"])
+
+
+def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    log, _ = _logs(spark, data_dir)
+    docked = hourly.int_bikes_docked_hourly(log)
+    return quality.check_accepted_range(docked, ["station_id", "date_hour_utc"], ["bikes_docked", "capacity"])
+
+
+def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    log, wlog = _logs(spark, data_dir)
+    return quality.source_freshness({"station_snapshot": log, "weather_hourly": wlog}, _as_of(log, as_of))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    log, _ = _logs(spark, data_dir)
+    return quality.late_arrivals(log)
+
+
+# --- type-2 history -----------------------------------------------------
+
+
+def snap_station_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History of daily snapshot runs: backfilled in one pass, stored, then the last run applied."""
+    log, _ = _logs(spark, data_dir)
+    store = _store(spark, "station-history")
+    last_run = params.scalar(log, F.date_add(F.to_date(F.max("loaded_at_utc")), 1).cast("timestamp_ntz"))
+    earlier = incremental.loaded_before(log, last_run - timedelta(days=1))
+    store.write("snap_station_capacity", history.snapshot_history(earlier))
+    stored = store.read("snap_station_capacity", HISTORY_SCHEMA)
+    after = history.snapshot_run(stored, log, last_run)
+    store.replace_whole("snap_station_capacity", after)
+    return store.read("snap_station_capacity", HISTORY_SCHEMA)
+
+
+def snapshot_history_as_of(spark: SparkSession, data_dir: str, t: datetime | None = None) -> DataFrame:
+    """Each station's version of the type-2 history valid at ``t``."""
+    log, _ = _logs(spark, data_dir)
+    t = t if t is not None else params.default_history_point(log)
+    return history.history_as_of(history.snapshot_history(log), t)

@@ -1,0 +1,107 @@
+"""Plain-SQL statements of the data checks, used to test them (DuckDB dialect)."""
+
+from dockline.plans.model_sql import AS_OF_CTE, docked_ctes
+from dockline.plans.refresh_sql import STATION_FOLD_CTE, WEATHER_FOLD_CTE, weather_ctes
+
+_RELATIONS = "WITH " + STATION_FOLD_CTE + "," + WEATHER_FOLD_CTE + "," + docked_ctes() + "," + weather_ctes()
+
+
+def _nn(relation: str, source: str, column: str, sid: str, ts: str) -> str:
+    return (
+        f"SELECT '{relation}' AS relation, '{column}' AS column_name, CAST({sid} AS VARCHAR) AS station_id, "
+        f"{ts} AS ts FROM {source} WHERE {column} IS NULL"
+    )
+
+
+_NOT_NULL_PARTS = [
+    _nn("raw_station_snapshot", "keyed", c, "station_id", "snapshot_ts_utc AT TIME ZONE 'UTC'")
+    for c in ["station_id", "snapshot_ts_utc", "loaded_at_utc"]
+] + [
+    _nn("raw_weather_hourly", "wkeyed", c, "NULL", "ts_utc AT TIME ZONE 'UTC'") for c in ["ts_utc", "loaded_at_utc"]
+] + [
+    _nn("stg_station_snapshot", "stg", c, "station_id", "snapshot_ts_utc") for c in ["station_id", "capacity"]
+] + [_nn("stg_weather_hourly", "weather", "date_hour_utc", "NULL", "date_hour_utc")] + [
+    _nn("int_bikes_docked_hourly", "docked", c, "station_id", "date_hour_utc")
+    for c in ["station_id", "date_hour_utc", "bikes_docked", "capacity"]
+]
+
+CHECK_NOT_NULL_SQL = _RELATIONS + "\n" + "\nUNION ALL\n".join(_NOT_NULL_PARTS)
+
+CHECK_UNIQUE_COMBINATION_SQL = """
+SELECT station_id, snapshot_ts_utc, count(*)::BIGINT AS n_rows
+FROM station_snapshot GROUP BY 1, 2 HAVING count(*) > 1"""
+
+CHECK_ACCEPTED_RANGE_SQL = (
+    "WITH "
+    + docked_ctes()
+    + """
+SELECT station_id, date_hour_utc, 'bikes_docked' AS failed_column, bikes_docked, capacity
+FROM docked WHERE bikes_docked < 0
+UNION ALL
+SELECT station_id, date_hour_utc, 'capacity' AS failed_column, bikes_docked, capacity
+FROM docked WHERE capacity < 0"""
+)
+
+SOURCE_FRESHNESS_SQL = (
+    "WITH "
+    + AS_OF_CTE
+    + """,
+newest AS (
+    SELECT 'station_snapshot' AS source, max(loaded_at_utc) AS max_loaded_at, 30 AS w, 60 AS e FROM station_snapshot
+    UNION ALL
+    SELECT 'weather_hourly', max(loaded_at_utc), 120, 240 FROM weather_hourly
+),
+aged AS (
+    SELECT source, max_loaded_at,
+           (epoch_us(as_of) - epoch_us(max_loaded_at AT TIME ZONE 'UTC')) / 60000000.0 AS age_minutes,
+           w AS warn_after_minutes, e AS error_after_minutes
+    FROM newest, params
+)
+SELECT *, CASE WHEN age_minutes <= warn_after_minutes THEN 'pass'
+               WHEN age_minutes <= error_after_minutes THEN 'warn' ELSE 'error' END AS status
+FROM aged"""
+)
+
+LATE_ARRIVALS_SQL = """
+SELECT DISTINCT station_id, snapshot_ts_utc, loaded_at_utc,
+       (epoch_us(loaded_at_utc) - epoch_us(snapshot_ts_utc)) / 3600000000.0 AS delay_hours
+FROM station_snapshot
+WHERE (epoch_us(loaded_at_utc) - epoch_us(snapshot_ts_utc)) / 3600000000.0 > 48"""
+
+_COUNTS = [
+    ("raw_station_snapshot", "not_null", c, "keyed", f"{c} IS NULL")
+    for c in ["station_id", "snapshot_ts_utc", "loaded_at_utc"]
+] + [
+    ("raw_weather_hourly", "not_null", c, "wkeyed", f"{c} IS NULL") for c in ["ts_utc", "loaded_at_utc"]
+] + [
+    ("stg_station_snapshot", "not_null", c, "stg", f"{c} IS NULL") for c in ["station_id", "capacity"]
+] + [
+    (
+        "stg_station_snapshot",
+        "station_capacity",
+        "capacity",
+        "stg",
+        "capacity IS NOT NULL AND bikes_available IS NOT NULL AND docks_available IS NOT NULL "
+        "AND capacity <> bikes_available + docks_available",
+    ),
+    ("stg_weather_hourly", "not_null", "date_hour_utc", "weather", "date_hour_utc IS NULL"),
+] + [
+    ("int_bikes_docked_hourly", "not_null", c, "docked", f"{c} IS NULL")
+    for c in ["station_id", "date_hour_utc", "bikes_docked", "capacity"]
+] + [
+    ("int_bikes_docked_hourly", "accepted_range", c, "docked", f"{c} < 0") for c in ["bikes_docked", "capacity"]
+]
+
+QUALITY_REPORT_SQL = (
+    _RELATIONS
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{r}' AS relation, '{k}' AS check_name, '{c}' AS column_name, "
+        f"count(*) FILTER (WHERE {cond})::BIGINT AS failures FROM {src}"
+        for r, k, c, src, cond in _COUNTS
+    )
+    + """
+UNION ALL
+SELECT 'int_bikes_docked_hourly', 'unique_combination', 'station_id,date_hour_utc', count(*)::BIGINT
+FROM (SELECT station_id, date_hour_utc FROM docked GROUP BY 1, 2 HAVING count(*) > 1)"""
+)

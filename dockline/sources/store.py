@@ -73,6 +73,13 @@ class TableStore:
         )
         self._remove(staging)
 
+    def replace_whole(self, name: str, df: DataFrame) -> None:
+        """Replace a table with ``df`` even when ``df`` reads it: staged first, then swapped in."""
+        staging = self.path(f"_staging/{name}/whole")
+        df.write.mode("overwrite").parquet(staging)
+        self.spark.read.parquet(staging).write.mode("overwrite").parquet(self.path(name))
+        self._remove(staging)
+
     def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         w = df.write.mode("append")
         if partition_by:
