@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dockline import params
 from dockline.functions.scalars import truncate_to_hour, ts_literal
 from dockline.operators import history, latest, merge, quality
-from dockline.plans import checks, hourly, incremental, ingest, marts, staging
+from dockline.plans import checks, forecast, hourly, incremental, ingest, insights, marts, staging
 from dockline.schemas import STATION_VALUES
 from dockline.session import new_work_dir, use_utc
 from dockline.sources import payloads, raw
@@ -407,3 +407,66 @@ def snapshot_history_as_of(spark: SparkSession, data_dir: str, t: datetime | Non
     log, _ = _logs(spark, data_dir)
     t = t if t is not None else params.default_history_point(log)
     return history.history_as_of(history.snapshot_history(log), t)
+
+
+# --- analyses -----------------------------------------------------------
+
+
+def _daily_mart(spark: SparkSession, data_dir: str, as_of: datetime | None) -> DataFrame:
+    log, wlog = _logs(spark, data_dir)
+    moved = hourly.int_bikes_moved_hourly(hourly.int_bikes_docked_hourly(log))
+    return marts.mart_daily_weather_rides(moved, staging.stg_weather_hourly(wlog), _as_of(log, as_of))
+
+
+def station_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    log, _ = _logs(spark, data_dir)
+    return insights.station_health(marts.mart_station_status_current(log))
+
+
+def top_problem_stations(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, k: int = 10, chronic_pct: float = 20.0
+) -> DataFrame:
+    return insights.top_problem_stations(mart_station_problem_summary(spark, data_dir, as_of), k, chronic_pct)
+
+
+def weekly_ride_trend(spark: SparkSession, data_dir: str, as_of: datetime | None = None, weeks: int = 10) -> DataFrame:
+    return insights.weekly_ride_trend(_daily_mart(spark, data_dir, as_of), weeks)
+
+
+def weather_ride_correlation(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    return insights.weather_ride_correlation(_daily_mart(spark, data_dir, as_of))
+
+
+def wet_dry_ride_means(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    return insights.wet_dry_ride_means(_daily_mart(spark, data_dir, as_of))
+
+
+def peak_hours(spark: SparkSession, data_dir: str, as_of: datetime | None = None, k: int = 3) -> DataFrame:
+    return insights.peak_hours(mart_hourly_rides_by_day_of_week(spark, data_dir, as_of), k)
+
+
+def approx_hourly_ride_median(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    log, _ = _logs(spark, data_dir)
+    moved = hourly.int_bikes_moved_hourly(hourly.int_bikes_docked_hourly(log))
+    return insights.approx_hourly_ride_median(moved, _as_of(log, as_of))
+
+
+def weather_demand_regression(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    return insights.weather_demand_regression(spark, _daily_mart(spark, data_dir, as_of))
+
+
+def weather_forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, wlog = _logs(spark, data_dir)
+    return insights.weather_forecast_revisions(wlog)
+
+
+def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    log, wlog = _logs(spark, data_dir)
+    moved = hourly.int_bikes_moved_hourly(hourly.int_bikes_docked_hourly(log))
+    return forecast.hourly_demand_forecast(moved, staging.stg_weather_hourly(wlog))
+
+
+def station_empty_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    log, wlog = _logs(spark, data_dir)
+    occ = hourly.hourly_occupancy(hourly.int_bikes_docked_hourly(log), staging.stg_station_snapshot(log))
+    return forecast.station_empty_risk_model(occ, staging.stg_weather_hourly(wlog))

@@ -1,0 +1,102 @@
+"""Plain-SQL statements of the analyses, used to test them (DuckDB dialect)."""
+
+from dockline.plans.model_sql import (
+    DAILY_WEATHER_RIDES_CTE,
+    MART_HOURLY_RIDES_BY_DAY_OF_WEEK_SQL,
+    MART_STATION_PROBLEM_SUMMARY_SQL,
+    STATUS_CTE,
+    pct,
+)
+
+STATION_HEALTH_SQL = (
+    "WITH "
+    + STATUS_CTE
+    + """
+SELECT station_id, station_name, occupancy_pct,
+       CASE WHEN occupancy_pct IN (0, 100) THEN 'red' ELSE 'green' END AS status
+FROM status"""
+)
+
+TOP_PROBLEM_STATIONS_SQL = f"""
+WITH summary AS ({MART_STATION_PROBLEM_SUMMARY_SQL})
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY downtime_pct DESC, station_id ASC, station_name ASC NULLS LAST)::INTEGER
+               AS rank,
+           station_id, station_name, downtime_pct, downtime_pct >= 20 AS chronic
+    FROM summary
+) WHERE rank <= 10"""
+
+DAILY = "WITH " + DAILY_WEATHER_RIDES_CTE
+
+WEEKLY_RIDE_TREND_SQL = (
+    DAILY
+    + """,
+weekly AS (
+    SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, sum(rides)::BIGINT AS rides,
+           count(*)::INTEGER AS n_days
+    FROM daily GROUP BY 1
+),
+changes AS (
+    SELECT w.week_start, w.rides, w.n_days, (w.rides - p.rides)::BIGINT AS rides_change, p.rides AS prev_rides
+    FROM weekly w LEFT JOIN weekly p ON p.week_start = w.week_start - INTERVAL 7 DAY
+)
+SELECT week_start, rides, n_days, rides_change, """
+    + pct("rides_change", "prev_rides")
+    + """ AS change_pct
+FROM changes ORDER BY week_start DESC LIMIT 10"""
+)
+
+
+def _corr(f: str) -> str:
+    both = f"{f} IS NOT NULL AND rides IS NOT NULL"
+    return f"""
+SELECT '{f}' AS factor, count(*) FILTER (WHERE {both})::BIGINT AS n_pairs,
+       CASE WHEN count(*) FILTER (WHERE {both}) >= 2
+                 AND stddev_samp({f}) FILTER (WHERE {both}) > 0
+                 AND stddev_samp(rides) FILTER (WHERE {both}) > 0
+            THEN covar_samp({f}, rides) FILTER (WHERE {both})
+                 / (stddev_samp({f}) FILTER (WHERE {both}) * stddev_samp(rides) FILTER (WHERE {both})) END
+           AS correlation
+FROM daily"""
+
+
+WEATHER_RIDE_CORRELATION_SQL = DAILY + "\n" + "\nUNION ALL\n".join(_corr(f) for f in ["rain_mm", "wind_mps", "temp_c"])
+
+WET_DRY_RIDE_MEANS_SQL = (
+    DAILY
+    + """
+SELECT CASE WHEN rain_mm > 0 THEN 'wet' ELSE 'dry' END AS day_type, count(*)::BIGINT AS n_days,
+       avg(rides)::DOUBLE AS avg_rides
+FROM daily GROUP BY 1"""
+)
+
+PEAK_HOURS_SQL = f"""
+WITH by_dow AS ({MART_HOURLY_RIDES_BY_DAY_OF_WEEK_SQL}),
+hours AS (
+    SELECT CASE WHEN day_of_week BETWEEN 1 AND 5 THEN 'weekday' ELSE 'weekend' END AS day_type, hour_of_day,
+           sum(total_trips)::DOUBLE / sum(sample_size) AS avg_rides
+    FROM by_dow GROUP BY 1, 2
+),
+ranked AS (
+    SELECT day_type, 'busiest' AS kind,
+           row_number() OVER (PARTITION BY day_type ORDER BY avg_rides DESC, hour_of_day)::INTEGER AS rank,
+           hour_of_day, avg_rides FROM hours
+    UNION ALL
+    SELECT day_type, 'quietest',
+           row_number() OVER (PARTITION BY day_type ORDER BY avg_rides ASC, hour_of_day)::INTEGER,
+           hour_of_day, avg_rides FROM hours
+)
+SELECT * FROM ranked WHERE rank <= 3"""
+
+WEATHER_FORECAST_REVISIONS_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM weather_hourly),
+agg AS (
+    SELECT ts_utc, count(DISTINCT loaded_at_utc)::BIGINT AS n_loads, min(loaded_at_utc) AS first_loaded_at,
+           max(loaded_at_utc) AS last_loaded_at,
+           arg_min_null(temp_c, loaded_at_utc) AS first_temp_c, arg_max_null(temp_c, loaded_at_utc) AS final_temp_c,
+           arg_min_null(precip_mm, loaded_at_utc) AS first_precip_mm, arg_max_null(precip_mm, loaded_at_utc) AS final_precip_mm
+    FROM rows GROUP BY ts_utc
+)
+SELECT ts_utc, n_loads, first_loaded_at, last_loaded_at, first_temp_c, final_temp_c,
+       final_temp_c - first_temp_c AS temp_revision, first_precip_mm, final_precip_mm
+FROM agg WHERE n_loads >= 2"""
