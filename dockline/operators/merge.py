@@ -63,27 +63,43 @@ def upsert_weather_hourly(log: DataFrame) -> DataFrame:
     ).select(*WEATHER_TABLE_COLUMNS)
 
 
+# Version columns a stored keyed table keeps beside its declared columns, so
+# that upserts do not depend on the order in which batches arrive: the
+# origin (0 = folded from the load log, 1 = from a landed response), the
+# load or fetch time, poll id and array position of the row that gave the
+# values.  The station table also records whether the key came from the log.
+VERSION_COLUMNS = ["v_origin", "v_ts", "v_poll", "v_pos"]
+VERSION_ORDER = VERSION_COLUMNS
+
+
+def with_log_versions(table: DataFrame) -> DataFrame:
+    """Version columns for rows folded from a load log (when not already present)."""
+    if "v_origin" in table.columns:
+        return table
+    out = table.select(
+        *table.columns,
+        F.lit(0).alias("v_origin"),
+        F.col("loaded_at_utc").alias("v_ts"),
+        F.lit(None).cast("bigint").alias("v_poll"),
+        F.lit(None).cast("int").alias("v_pos"),
+    )
+    return out.withColumn("from_log", F.lit(True)) if "snapshot_ts_utc" in table.columns else out
+
+
 def apply_station_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert parsed station elements into the keyed station table.
 
     ``batch`` has poll_id, pos, fetched_at, station_id, snapshot_ts_utc and
     the five values; elements without an id must already be removed.  Per
     key, the element with the latest (fetched_at, poll_id, pos) gives the
-    values, a NULL overwriting a stored value; a stored key keeps its
-    ``source`` and ``loaded_at_utc``, a new key gets the default source and
-    the earliest ``fetched_at`` of its elements.  Applying the same batch
-    twice gives the same table.
+    values, a NULL overwriting a stored value.  A key from the load log
+    keeps its ``source`` and ``loaded_at_utc``; a key first seen in responses
+    gets the default source and the earliest ``fetched_at`` of its elements.
+    The result carries the version columns, so applying batches in any order,
+    or one batch twice, gives the same table.
     """
-    t = target.select(
-        "station_id",
-        "snapshot_ts_utc",
-        *STATION_VALUES,
-        "source",
-        "loaded_at_utc",
-        F.lit(0).alias("origin"),
-        F.col("loaded_at_utc").alias("ord_ts"),
-        F.lit(None).cast("bigint").alias("poll_id"),
-        F.lit(None).cast("int").alias("pos"),
+    t = with_log_versions(target).select(
+        "station_id", "snapshot_ts_utc", *STATION_VALUES, "source", "loaded_at_utc", *VERSION_COLUMNS, "from_log"
     )
     b = batch.select(
         "station_id",
@@ -91,14 +107,15 @@ def apply_station_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
         *STATION_VALUES,
         F.lit(DEFAULT_SOURCE).alias("source"),
         F.col("fetched_at").alias("loaded_at_utc"),
-        F.lit(1).alias("origin"),
-        F.col("fetched_at").alias("ord_ts"),
-        F.col("poll_id").cast("bigint"),
-        F.col("pos").cast("int"),
+        F.lit(1).alias("v_origin"),
+        F.col("fetched_at").alias("v_ts"),
+        F.col("poll_id").cast("bigint").alias("v_poll"),
+        F.col("pos").cast("int").alias("v_pos"),
+        F.lit(False).alias("from_log"),
     )
     merged = t.unionByName(b).groupBy("station_id", "snapshot_ts_utc").agg(
-        F.max_by(_struct(STATION_VALUES), _struct(["origin", "ord_ts", "poll_id", "pos"])).alias("v"),
-        F.min_by(_struct(["source", "loaded_at_utc"]), _struct(["origin", "ord_ts"])).alias("f"),
+        F.max_by(_struct([*STATION_VALUES, *VERSION_COLUMNS]), _struct(VERSION_ORDER)).alias("v"),
+        F.min_by(_struct(["source", "loaded_at_utc", "from_log"]), _struct(["v_origin", "loaded_at_utc"])).alias("f"),
     )
     return merged.select(
         "station_id",
@@ -106,6 +123,8 @@ def apply_station_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
         *[F.col("v")[c].alias(c) for c in STATION_VALUES],
         F.col("f")["source"].alias("source"),
         F.col("f")["loaded_at_utc"].alias("loaded_at_utc"),
+        *[F.col("v")[c].alias(c) for c in VERSION_COLUMNS],
+        F.col("f")["from_log"].alias("from_log"),
     )
 
 
@@ -114,28 +133,21 @@ def apply_weather_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
 
     Per hour in the batch, the point with the latest (fetched_at, poll_id,
     pos) replaces all measures (NULLs included) and sets ``loaded_at_utc`` to
-    its ``fetched_at``; other hours stay unchanged.
+    its ``fetched_at``; other hours stay unchanged.  Version columns make the
+    result independent of batch order and replays.
     """
-    t = target.select(
-        "ts_utc",
-        *WEATHER_MEASURES,
-        "loaded_at_utc",
-        F.lit(0).alias("origin"),
-        F.lit(None).cast("bigint").alias("poll_id"),
-        F.lit(None).cast("int").alias("pos"),
-    )
+    t = with_log_versions(target).select("ts_utc", *WEATHER_MEASURES, "loaded_at_utc", *VERSION_COLUMNS)
     b = batch.select(
         "ts_utc",
         *WEATHER_MEASURES,
         F.col("fetched_at").alias("loaded_at_utc"),
-        F.lit(1).alias("origin"),
-        F.col("poll_id").cast("bigint"),
-        F.col("pos").cast("int"),
-    )
-    cols = [*WEATHER_MEASURES, "loaded_at_utc"]
-    merged = t.unionByName(b).groupBy("ts_utc").agg(
-        F.max_by(_struct(cols), _struct(["origin", "loaded_at_utc", "poll_id", "pos"])).alias("v")
+        F.lit(1).alias("v_origin"),
+        F.col("fetched_at").alias("v_ts"),
+        F.col("poll_id").cast("bigint").alias("v_poll"),
+        F.col("pos").cast("int").alias("v_pos"),
     )
+    cols = [*WEATHER_MEASURES, "loaded_at_utc", *VERSION_COLUMNS]
+    merged = t.unionByName(b).groupBy("ts_utc").agg(F.max_by(_struct(cols), _struct(VERSION_ORDER)).alias("v"))
     return merged.select("ts_utc", *[F.col("v")[c].alias(c) for c in cols])
 
 

@@ -65,7 +65,7 @@ class TableStore:
         if not self._done(staging):
             df.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         (
-            self.spark.read.parquet(staging)
+            self.spark.read.schema(df.schema).parquet(staging)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
@@ -116,7 +116,7 @@ class TableStore:
             target = self.read(name).where(F.col(partition_col).isin(touched))
             merged = merge(target, batch)
             merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-        staged = self.spark.read.parquet(staging)
+        staged = self.spark.read.schema(self.read(name).schema).parquet(staging)
         n = staged.select(partition_col).distinct().count()
         (
             staged.write.mode("overwrite")

@@ -1,0 +1,52 @@
+"""Each job against its plain-SQL statement, run by DuckDB over the same tables."""
+
+import os
+
+import pytest
+
+from dockline import jobs
+from dockline.plans import checks_sql, insights_sql, model_sql, refresh_sql
+from dockline.sources import payload_sql
+from tests.frames import assert_same_rows, duckdb_frame
+
+MODULES = [model_sql, payload_sql, refresh_sql, checks_sql, insights_sql]
+_FOUND = {
+    name[: -len("_SQL")].lower(): (mod, name)
+    for mod in MODULES
+    for name in dir(mod)
+    if name.endswith("_SQL") and hasattr(jobs, name[: -len("_SQL")].lower())
+}
+CASES = [(q, mod, name) for q, (mod, name) in sorted(_FOUND.items())]
+
+# Jobs also compared on the odd tables (nulls, repeated rows, repeated keys).
+ODD = {
+    "stg_station_snapshot",
+    "int_bikes_docked_hourly",
+    "int_bikes_moved_hourly",
+    "mart_station_problem_summary",
+    "mart_station_status_current",
+    "mart_daily_weather_rides",
+    "parse_station_payloads",
+    "parse_weather_payloads",
+    "station_payload_rejects",
+    "upsert_station_snapshots",
+    "ingest_station_payloads",
+    "ingest_weather_payloads",
+    "check_not_null",
+    "quality_report",
+    "weather_forecast_revisions",
+    "moved_hourly_incremental",
+}
+
+
+@pytest.mark.parametrize("query,module,const", CASES, ids=[c[0] for c in CASES])
+def test_small(spark, small, query, module, const):
+    assert_same_rows(getattr(jobs, query)(spark, small), duckdb_frame(small, getattr(module, const)))
+
+
+@pytest.mark.parametrize(
+    "query,module,const", [c for c in CASES if c[0] in ODD], ids=[c[0] for c in CASES if c[0] in ODD]
+)
+def test_odd(spark, data_root, query, module, const):
+    odd = os.path.join(data_root, "odd")
+    assert_same_rows(getattr(jobs, query)(spark, odd), duckdb_frame(odd, getattr(module, const)))
