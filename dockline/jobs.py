@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dockline import params
 from dockline.functions.scalars import truncate_to_hour, ts_literal
 from dockline.operators import history, latest, merge, quality
-from dockline.plans import checks, forecast, hourly, incremental, ingest, insights, marts, staging
+from dockline.plans import build, checks, forecast, hourly, incremental, ingest, insights, marts, staging
 from dockline.schemas import STATION_VALUES
 from dockline.session import new_work_dir, use_utc
 from dockline.sources import payloads, raw
@@ -470,3 +470,33 @@ def station_empty_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     log, wlog = _logs(spark, data_dir)
     occ = hourly.hourly_occupancy(hourly.int_bikes_docked_hourly(log), staging.stg_station_snapshot(log))
     return forecast.station_empty_risk_model(occ, staging.stg_weather_hourly(wlog))
+
+
+# --- whole runs -----------------------------------------------------------
+
+
+def full_build(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Full refresh of every model into a fresh store; row count per relation."""
+    log, wlog = _logs(spark, data_dir)
+    return build.full_build(_store(spark, "full-build"), log, wlog, _as_of(log, as_of))
+
+
+def scheduled_refresh_chain(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """A full build from log rows loaded before the split time, then one load cycle.
+
+    The cycle's new arrivals are the landed station and weather responses.
+    """
+    log, wlog = _logs(spark, data_dir)
+    t = params.default_split(log)
+    as_of = _as_of(log, as_of)
+    store = _store(spark, "refresh-chain")
+    early, early_w = incremental.loaded_before(log, t), incremental.loaded_before(wlog, t)
+    ingest.build_station_table(store, early)
+    ingest.build_weather_table(store, early_w)
+    build.full_build(store, early, early_w, as_of).collect()
+    hist = history.snapshot_history(early)
+    store.write("snap_station_capacity", hist)
+    run_ts = params.scalar(log, F.date_add(F.to_date(F.max("loaded_at_utc")), 1).cast("timestamp_ntz"))
+    return build.refresh_cycle(
+        store, raw.station_payloads(spark, data_dir), raw.weather_payloads(spark, data_dir), as_of, run_ts, "cycle-1"
+    )

@@ -1,0 +1,19 @@
+"""Plain-SQL statement of the full build's row counts, used to test it (DuckDB dialect)."""
+
+from dockline.plans import model_sql
+
+_BUILT = [
+    ("stg_station_snapshot", model_sql.STG_STATION_SNAPSHOT_SQL),
+    ("stg_weather_hourly", model_sql.STG_WEATHER_HOURLY_SQL),
+    ("int_bikes_docked_hourly", model_sql.INT_BIKES_DOCKED_HOURLY_SQL),
+    ("int_bikes_moved_hourly", model_sql.INT_BIKES_MOVED_HOURLY_SQL),
+    ("mart_hourly_ride_trend", model_sql.MART_HOURLY_RIDE_TREND_SQL),
+    ("mart_hourly_rides_by_day_of_week", model_sql.MART_HOURLY_RIDES_BY_DAY_OF_WEEK_SQL),
+    ("mart_daily_weather_rides", model_sql.MART_DAILY_WEATHER_RIDES_SQL),
+    ("mart_station_problem_summary", model_sql.MART_STATION_PROBLEM_SUMMARY_SQL),
+    ("mart_station_status_current", model_sql.MART_STATION_STATUS_CURRENT_SQL),
+]
+
+FULL_BUILD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS relation, count(*)::BIGINT AS row_count FROM ({sql})" for name, sql in _BUILT
+)
