@@ -115,7 +115,9 @@ def apply_station_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
     )
     merged = t.unionByName(b).groupBy("station_id", "snapshot_ts_utc").agg(
         F.max_by(_struct([*STATION_VALUES, *VERSION_COLUMNS]), _struct(VERSION_ORDER)).alias("v"),
-        F.min_by(_struct(["source", "loaded_at_utc", "from_log"]), _struct(["v_origin", "loaded_at_utc"])).alias("f"),
+        F.min_by(
+            _struct(["source", "loaded_at_utc", "from_log"]), F.struct(~F.col("from_log"), F.col("loaded_at_utc"))
+        ).alias("f"),
     )
     return merged.select(
         "station_id",
