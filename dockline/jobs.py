@@ -74,45 +74,50 @@ def hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- marts --------------------------------------------------------------
 
 
+def _moved_in_horizon(log: DataFrame, as_of: datetime, days: int) -> DataFrame:
+    """Ride estimates for the horizon only (older history only seeds each station's first delta)."""
+    return incremental.moved_since(log, hourly.horizon_start(as_of, days))
+
+
 def mart_hourly_ride_trend(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     log, _ = _logs(spark, data_dir)
-    moved = hourly.int_bikes_moved_hourly(hourly.int_bikes_docked_hourly(log))
-    return marts.mart_hourly_ride_trend(moved, _as_of(log, as_of))
+    as_of = _as_of(log, as_of)
+    return marts.mart_hourly_ride_trend(_moved_in_horizon(log, as_of, 30), as_of)
 
 
 def mart_hourly_rides_by_day_of_week(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     log, _ = _logs(spark, data_dir)
-    moved = hourly.int_bikes_moved_hourly(hourly.int_bikes_docked_hourly(log))
-    return marts.mart_hourly_rides_by_day_of_week(moved, _as_of(log, as_of))
+    as_of = _as_of(log, as_of)
+    return marts.mart_hourly_rides_by_day_of_week(_moved_in_horizon(log, as_of, 30), as_of)
 
 
 def mart_daily_weather_rides(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     log, wlog = _logs(spark, data_dir)
-    moved = hourly.int_bikes_moved_hourly(hourly.int_bikes_docked_hourly(log))
-    return marts.mart_daily_weather_rides(moved, staging.stg_weather_hourly(wlog), _as_of(log, as_of))
+    as_of = _as_of(log, as_of)
+    start = marts.first_whole_day(hourly.horizon_start(as_of, 90))
+    moved = incremental.moved_since(log, start)
+    return marts.mart_daily_weather_rides(moved, staging.stg_weather_hourly(wlog), as_of)
+
+
+def _problem_summary(spark: SparkSession, data_dir: str, as_of: datetime | None, names: str) -> DataFrame:
+    log, _ = _logs(spark, data_dir)
+    as_of = _as_of(log, as_of)
+    docked = incremental.docked_since(log, hourly.horizon_start(as_of, 30))
+    return marts.mart_station_problem_summary(docked, staging.stg_station_snapshot(log), as_of, names=names)
 
 
 def mart_station_problem_summary(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
-    log, _ = _logs(spark, data_dir)
-    return marts.mart_station_problem_summary(
-        hourly.int_bikes_docked_hourly(log), staging.stg_station_snapshot(log), _as_of(log, as_of)
-    )
+    return _problem_summary(spark, data_dir, as_of, "all")
 
 
 def station_problem_summary_latest_name(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
-    log, _ = _logs(spark, data_dir)
-    return marts.mart_station_problem_summary(
-        hourly.int_bikes_docked_hourly(log),
-        staging.stg_station_snapshot(log),
-        _as_of(log, as_of),
-        names="latest",
-    )
+    return _problem_summary(spark, data_dir, as_of, "latest")
 
 
 def mart_station_status_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,9 +418,7 @@ def snapshot_history_as_of(spark: SparkSession, data_dir: str, t: datetime | Non
 
 
 def _daily_mart(spark: SparkSession, data_dir: str, as_of: datetime | None) -> DataFrame:
-    log, wlog = _logs(spark, data_dir)
-    moved = hourly.int_bikes_moved_hourly(hourly.int_bikes_docked_hourly(log))
-    return marts.mart_daily_weather_rides(moved, staging.stg_weather_hourly(wlog), _as_of(log, as_of))
+    return mart_daily_weather_rides(spark, data_dir, as_of)
 
 
 def station_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,8 +450,8 @@ def peak_hours(spark: SparkSession, data_dir: str, as_of: datetime | None = None
 
 def approx_hourly_ride_median(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     log, _ = _logs(spark, data_dir)
-    moved = hourly.int_bikes_moved_hourly(hourly.int_bikes_docked_hourly(log))
-    return insights.approx_hourly_ride_median(moved, _as_of(log, as_of))
+    as_of = _as_of(log, as_of)
+    return insights.approx_hourly_ride_median(_moved_in_horizon(log, as_of, 30), as_of)
 
 
 def weather_demand_regression(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:

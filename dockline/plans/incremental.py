@@ -75,6 +75,26 @@ def docked_seed(log: DataFrame, cutoff: datetime) -> DataFrame:
     return hourly.docked_from_readings(last)
 
 
+def floor_hour(t: datetime) -> datetime:
+    return t.replace(minute=0, second=0, microsecond=0)
+
+
+def moved_since(log: DataFrame, start: datetime) -> DataFrame:
+    """Ride estimates for every hour that starts at or after ``start``, equal to a full build's.
+
+    Only readings from the hour containing ``start`` on go through the
+    hourly aggregation and the per-station window; older history
+    contributes one seed reading per station.  Reports over a trailing
+    horizon use this instead of the ride estimate over all history.
+    """
+    return moved_slice(log, floor_hour(start)).where(F.col("date_hour_utc") >= ntz_literal(start))
+
+
+def docked_since(log: DataFrame, start: datetime) -> DataFrame:
+    """Hourly docked rows for hours starting at or after ``start`` (scan pruned to them)."""
+    return docked_slice(log, floor_hour(start)).where(F.col("date_hour_utc") >= ntz_literal(start))
+
+
 def moved_slice(log: DataFrame, cutoff: datetime) -> DataFrame:
     """Ride estimates for hours from ``cutoff`` on, equal to a full build's."""
     docked = docked_seed(log, cutoff).unionByName(docked_slice(log, cutoff))

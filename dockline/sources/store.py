@@ -24,6 +24,11 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schemas: dict[str, object] = {}
+
+    def declare(self, name: str, schema) -> None:
+        """Fix the schema a table is read with (partition column included)."""
+        self.schemas[name] = schema
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -50,12 +55,13 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Replace the whole table with ``df``."""
-        w = df.write.mode("overwrite")
+        w = clustered(df, partition_by).write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(partition_by)
         w.parquet(self.path(name))
 
     def read(self, name: str, schema=None) -> DataFrame:
+        schema = schema if schema is not None else self.schemas.get(name)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(self.path(name))
 
@@ -63,7 +69,7 @@ class TableStore:
         """Overwrite the partitions present in ``df`` (staged first, so ``df`` may read the table)."""
         staging = self.path(f"_staging/{name}/{batch_id}")
         if not self._done(staging):
-            df.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+            clustered(df, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         (
             self.spark.read.schema(df.schema).parquet(staging)
             .write.mode("overwrite")
@@ -102,9 +108,11 @@ class TableStore:
         the batch, plus every stored partition at or after ``since`` when
         given.  Their list is bounded by the number of dates, so it is
         collected to pick the partitions to read.  Returns the number of
-        rewritten partitions.  The table must exist.
+        rewritten partitions (-1 when a staged result of an earlier attempt
+        was reused).  The table must exist.
         """
         staging = self.path(f"_staging/{name}/{batch_id}")
+        touched = None
         if not self._done(staging):
             parts = batch.select(partition_col)
             if since is not None:
@@ -115,9 +123,8 @@ class TableStore:
                 return 0
             target = self.read(name).where(F.col(partition_col).isin(touched))
             merged = merge(target, batch)
-            merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+            clustered(merged, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         staged = self.spark.read.schema(self.read(name).schema).parquet(staging)
-        n = staged.select(partition_col).distinct().count()
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -125,7 +132,22 @@ class TableStore:
             .parquet(self.path(name))
         )
         self._remove(staging)
-        return n
+        return len(touched) if touched is not None else -1
+
+
+def clustered(df: DataFrame, partition_col: str | None) -> DataFrame:
+    """Range-partition rows by the table partition and then the leading key column.
+
+    Each write task then holds a contiguous slice of one or a few table
+    partitions, so a partition is written as a few large files rather than a
+    file per task, and a heavy partition still spreads over several tasks.
+    Rows come out sorted by key inside each file, which keeps row-group
+    statistics selective for key filters.
+    """
+    if not partition_col:
+        return df
+    second = [c for c in ("station_id", "date_hour_utc", "ts_utc", "date") if c in df.columns and c != partition_col]
+    return df.repartitionByRange(F.col(partition_col), *[F.col(c) for c in second[:1]])
 
 
 def with_date_partition(df: DataFrame, time_col: str, name: str = "part_date") -> DataFrame:
