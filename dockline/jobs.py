@@ -351,10 +351,13 @@ def daily_weather_rides_incremental(
 
 
 def _checked_relations(log: DataFrame, wlog: DataFrame):
+    """The five checked relations; staging is projected from the keyed fold, so the log is deduplicated once."""
+    keyed = merge.upsert_station_snapshots(log)
+    keyed_w = merge.upsert_weather_hourly(wlog)
     return (
-        merge.upsert_station_snapshots(log),
-        merge.upsert_weather_hourly(wlog),
-        staging.stg_station_snapshot(log),
+        keyed,
+        keyed_w,
+        staging.staged_columns(keyed),
         staging.stg_weather_hourly(wlog),
         hourly.int_bikes_docked_hourly(log),
     )
