@@ -82,7 +82,7 @@ def _moved_in_horizon(log: DataFrame, as_of: datetime, days: int) -> DataFrame:
 def mart_hourly_ride_trend(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     log, _ = _logs(spark, data_dir)
     as_of = _as_of(log, as_of)
-    return marts.mart_hourly_ride_trend(_moved_in_horizon(log, as_of, 30), as_of)
+    return marts.presented("mart_hourly_ride_trend", marts.mart_hourly_ride_trend(_moved_in_horizon(log, as_of, 30), as_of))
 
 
 def mart_hourly_rides_by_day_of_week(
@@ -90,7 +90,8 @@ def mart_hourly_rides_by_day_of_week(
 ) -> DataFrame:
     log, _ = _logs(spark, data_dir)
     as_of = _as_of(log, as_of)
-    return marts.mart_hourly_rides_by_day_of_week(_moved_in_horizon(log, as_of, 30), as_of)
+    by_dow = marts.mart_hourly_rides_by_day_of_week(_moved_in_horizon(log, as_of, 30), as_of)
+    return marts.presented("mart_hourly_rides_by_day_of_week", by_dow)
 
 
 def mart_daily_weather_rides(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
@@ -98,7 +99,8 @@ def mart_daily_weather_rides(spark: SparkSession, data_dir: str, as_of: datetime
     as_of = _as_of(log, as_of)
     start = marts.first_whole_day(hourly.horizon_start(as_of, 90))
     moved = incremental.moved_since(log, start)
-    return marts.mart_daily_weather_rides(moved, staging.stg_weather_hourly(wlog), as_of)
+    daily = marts.mart_daily_weather_rides(moved, staging.stg_weather_hourly(wlog), as_of)
+    return marts.presented("mart_daily_weather_rides", daily)
 
 
 def _problem_summary(spark: SparkSession, data_dir: str, as_of: datetime | None, names: str) -> DataFrame:
@@ -111,7 +113,7 @@ def _problem_summary(spark: SparkSession, data_dir: str, as_of: datetime | None,
 def mart_station_problem_summary(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
-    return _problem_summary(spark, data_dir, as_of, "all")
+    return marts.presented("mart_station_problem_summary", _problem_summary(spark, data_dir, as_of, "all"))
 
 
 def station_problem_summary_latest_name(
@@ -122,7 +124,7 @@ def station_problem_summary_latest_name(
 
 def mart_station_status_current(spark: SparkSession, data_dir: str) -> DataFrame:
     log, _ = _logs(spark, data_dir)
-    return marts.mart_station_status_current(log)
+    return marts.presented("mart_station_status_current", marts.mart_station_status_current(log))
 
 
 def daily_rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -506,3 +508,8 @@ def scheduled_refresh_chain(spark: SparkSession, data_dir: str, as_of: datetime
     return build.refresh_cycle(
         store, raw.station_payloads(spark, data_dir), raw.weather_payloads(spark, data_dir), as_of, run_ts, "cycle-1"
     )
+
+
+def scalar_helpers(spark: SparkSession, data_dir: str) -> DataFrame:
+    log, _ = _logs(spark, data_dir)
+    return staging.scalar_helpers(staging.stg_station_snapshot(log))

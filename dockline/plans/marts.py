@@ -244,3 +244,21 @@ def station_problem_daily(docked: DataFrame, readings: DataFrame) -> DataFrame:
 def horizon_literal(as_of: datetime, days: int):
     """The horizon start as a wall-clock literal column."""
     return ntz_literal(horizon_start(as_of, days))
+
+
+# Presentation order of each mart, as its readers expect it: (column, direction).
+PRESENTATION_ORDER = {
+    "mart_hourly_ride_trend": [("hour_of_day", "asc")],
+    "mart_hourly_rides_by_day_of_week": [("day_of_week", "asc"), ("hour_of_day", "asc")],
+    "mart_daily_weather_rides": [("date", "asc")],
+    "mart_station_problem_summary": [("downtime_pct", "desc"), ("station_id", "asc"), ("station_name", "asc")],
+    "mart_station_status_current": [("station_name", "asc"), ("station_id", "asc")],
+}
+
+
+def presented(name: str, df: DataFrame) -> DataFrame:
+    """The mart in its presentation order (NULLs last)."""
+    order = [
+        F.col(c).desc_nulls_last() if d == "desc" else F.col(c).asc_nulls_last() for c, d in PRESENTATION_ORDER[name]
+    ]
+    return df.orderBy(*order)

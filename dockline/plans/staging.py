@@ -65,3 +65,27 @@ def stg_weather_hourly(log: DataFrame) -> DataFrame:
         *WEATHER_MEASURES,
         to_wallclock("loaded_at_utc").alias("loaded_at_utc"),
     )
+
+
+def scalar_helpers(stg: DataFrame) -> DataFrame:
+    """The scalar helpers applied to each staged reading.
+
+    hour_start and date of the snapshot, the rounded occupancy percentage,
+    the zero-guarded ratio, weekday number and name, ISO week and year.
+    """
+    from dockline.functions import scalars as S
+
+    ts = F.col("snapshot_ts_utc")
+    d = F.to_date(ts)
+    return stg.select(
+        "station_id",
+        "snapshot_ts_utc",
+        S.truncate_to_hour(ts).alias("hour_start"),
+        d.alias("date"),
+        S.calculate_percentage("bikes_available", "capacity").alias("occupancy_pct"),
+        S.safe_divide("bikes_available", "capacity").alias("safe_ratio"),
+        S.day_of_week(d).alias("day_of_week"),
+        S.day_name(d).alias("day_name"),
+        S.iso_week(d).alias("iso_week"),
+        F.year(d).cast("int").alias("year"),
+    )
