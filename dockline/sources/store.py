@@ -136,18 +136,17 @@ class TableStore:
 
 
 def clustered(df: DataFrame, partition_col: str | None) -> DataFrame:
-    """Range-partition rows by the table partition and then the leading key column.
+    """Group rows by table partition before a partitioned write.
 
-    Each write task then holds a contiguous slice of one or a few table
-    partitions, so a partition is written as a few large files rather than a
-    file per task, and a heavy partition still spreads over several tasks.
-    Rows come out sorted by key inside each file, which keeps row-group
-    statistics selective for key filters.
+    The ``rebalance`` hint shuffles rows by the partition column and lets
+    adaptive execution split a heavy partition over several tasks and merge
+    small ones, so each table partition is written as a few files of
+    reasonable size instead of one file per upstream task, without the
+    sampling pass a range repartition needs.
     """
     if not partition_col:
         return df
-    second = [c for c in ("station_id", "date_hour_utc", "ts_utc", "date") if c in df.columns and c != partition_col]
-    return df.repartitionByRange(F.col(partition_col), *[F.col(c) for c in second[:1]])
+    return df.hint("rebalance", partition_col)
 
 
 def with_date_partition(df: DataFrame, time_col: str, name: str = "part_date") -> DataFrame:
