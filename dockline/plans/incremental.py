@@ -49,8 +49,16 @@ def hourly_cutoff(target: DataFrame, lookback: timedelta) -> datetime:
 
 
 def lookback_slice(log: DataFrame, cutoff: datetime) -> DataFrame:
-    """Log rows whose snapshot time is at or after ``cutoff``."""
-    return log.where(F.col("snapshot_ts_utc") >= ts_literal(cutoff))
+    """Log rows whose snapshot time is at or after ``cutoff``.
+
+    On a stored keyed table that still carries its hour partition column,
+    the same cut is also stated on the partition, so whole hour folders
+    before the cutoff are never listed or opened.
+    """
+    out = log.where(F.col("snapshot_ts_utc") >= ts_literal(cutoff))
+    if "part_hour" in log.columns:
+        out = out.where(F.col("part_hour") >= F.lit(cutoff.strftime("%Y%m%d%H")))
+    return out
 
 
 def docked_slice(log: DataFrame, cutoff: datetime) -> DataFrame:
