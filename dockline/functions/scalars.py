@@ -37,9 +37,9 @@ _EXPONENTS = range(-9, 18)
 def _to_15_digits(x: Column) -> Column:
     """A double taken to 15 significant digits, as a decimal(38, 18).
 
-    This is how a float8 becomes a numeric in the source SQL dialect, so the
-    later half-away rounding sees 28.75 for 23 / 80 * 100 where the binary
-    double is 28.749999999999996.  ``round`` needs a literal scale, so the
+    Percentages and means are reported as a double converted to a
+    15-digit decimal and then rounded, so the half-away rounding sees 28.75
+    for 23 / 80 * 100 where the binary double is 28.749999999999996.  ``round`` needs a literal scale, so the
     scale is chosen by magnitude.
     """
     a = F.abs(x)
