@@ -31,16 +31,18 @@ def _parsed(payloads: DataFrame, *keep: str) -> DataFrame:
 # --- station feed -------------------------------------------------------
 
 
-def station_elements(payloads: DataFrame) -> DataFrame:
-    """One row per station element of every valid response, copies removed.
+def parsed_station_payloads(payloads: DataFrame) -> DataFrame:
+    """Each landed response with its payload parsed once (``v`` is NULL for text that is not JSON)."""
+    return _parsed(payloads, "poll_id", "feed_id", "fetched_at")
 
-    Columns: poll_id, feed_id, fetched_at, pos, station_id, snapshot_ts_utc,
-    free_bikes, empty_slots, name, lat, lon, slots.  ``snapshot_ts_utc`` is
-    the network's update time converted to UTC, or ``fetched_at`` when that
-    is missing or unreadable.  ``station_id`` is the element's id as text
-    (a number as its digits), NULL when absent.
+
+def elements_of(parsed: DataFrame, distinct: bool = True) -> DataFrame:
+    """Station elements of parsed responses (see ``station_elements``).
+
+    ``distinct=False`` keeps the copies a response landed twice produces;
+    a keyed upsert collapses them anyway, which saves a shuffle.
     """
-    parsed = _parsed(payloads, "poll_id", "feed_id", "fetched_at").select(
+    rows = parsed.select(
         "poll_id",
         "feed_id",
         "fetched_at",
@@ -50,7 +52,7 @@ def station_elements(payloads: DataFrame) -> DataFrame:
         F.posexplode(_get("v", "$.network.stations", "array<variant>")).alias("pos", "e"),
     )
     e = F.col("e")
-    return parsed.select(
+    out = rows.select(
         "poll_id",
         "feed_id",
         "fetched_at",
@@ -63,7 +65,20 @@ def station_elements(payloads: DataFrame) -> DataFrame:
         _get(e, "$.latitude", "double").alias("lat"),
         _get(e, "$.longitude", "double").alias("lon"),
         _get(e, "$.extra.slots", "int").alias("slots"),
-    ).dropDuplicates(["poll_id", "pos"])
+    )
+    return out.dropDuplicates(["poll_id", "pos"]) if distinct else out
+
+
+def station_elements(payloads: DataFrame) -> DataFrame:
+    """One row per station element of every valid response, copies removed.
+
+    Columns: poll_id, feed_id, fetched_at, pos, station_id, snapshot_ts_utc,
+    free_bikes, empty_slots, name, lat, lon, slots.  ``snapshot_ts_utc`` is
+    the network's update time converted to UTC, or ``fetched_at`` when that
+    is missing or unreadable.  ``station_id`` is the element's id as text
+    (a number as its digits), NULL when absent.
+    """
+    return elements_of(parsed_station_payloads(payloads))
 
 
 def parse_station_payloads(payloads: DataFrame) -> DataFrame:
@@ -103,30 +118,30 @@ def preview_station_payload(payloads: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+def rejects_of(parsed: DataFrame, elements: DataFrame) -> DataFrame:
+    """Rejects from parsed responses and their (not necessarily distinct) elements."""
+    bad_json = parsed.where(F.col("v").isNull()).select(
+        "poll_id",
+        F.lit(None).cast("int").alias("pos"),
+        "feed_id",
+        "fetched_at",
+        F.lit("invalid_json").alias("reason"),
+    )
+    no_id = elements.where(F.col("station_id").isNull()).select(
+        "poll_id", "pos", "feed_id", "fetched_at", F.lit("missing_id").alias("reason")
+    )
+    return bad_json.unionByName(no_id).dropDuplicates(["poll_id", "pos"])
+
+
 def station_payload_rejects(payloads: DataFrame) -> DataFrame:
     """Responses that are not JSON, and station elements without an id.
 
     Columns: poll_id, pos (NULL for a whole response), feed_id, fetched_at,
-    reason ('invalid_json' or 'missing_id').
+    reason ('invalid_json' or 'missing_id').  Rejects are few, so removing
+    copies after filtering is cheap.
     """
-    bad_json = (
-        _parsed(payloads, "poll_id", "feed_id", "fetched_at")
-        .where(F.col("v").isNull())
-        .select(
-            "poll_id",
-            F.lit(None).cast("int").alias("pos"),
-            "feed_id",
-            "fetched_at",
-            F.lit("invalid_json").alias("reason"),
-        )
-        .dropDuplicates(["poll_id"])
-    )
-    no_id = (
-        station_elements(payloads)
-        .where(F.col("station_id").isNull())
-        .select("poll_id", "pos", "feed_id", "fetched_at", F.lit("missing_id").alias("reason"))
-    )
-    return bad_json.unionByName(no_id)
+    parsed = parsed_station_payloads(payloads)
+    return rejects_of(parsed, elements_of(parsed, distinct=False))
 
 
 def station_payload_summary(payloads: DataFrame) -> DataFrame:
