@@ -94,17 +94,15 @@ def hourly_demand_forecast(moved: DataFrame, weather: DataFrame, horizon_hours:
     )
 
 
-def station_empty_risk_model(
-    occupancy: DataFrame, weather: DataFrame, horizon_hours: int = 3, prior_weight: float = 5.0
-) -> DataFrame:
-    """Chance that a station is empty or full within the next ``horizon_hours`` observed hours.
+RISK_CELL = ["station_id", "day_type", "hour_of_day", "wet"]
+
+
+def label_next_problem(occupancy: DataFrame, weather: DataFrame, horizon_hours: int = 3) -> DataFrame:
+    """Station-hours with known occupancy, their features and whether a problem hour follows.
 
-    Each station-hour with a known occupancy ratio is labelled by whether
-    any of the station's observed hours in the following ``horizon_hours``
-    hours is exactly empty or full (a range window per station).  Rates are
-    learned per station, weekday or weekend, hour of day and wet or dry hour,
-    shrunk toward the station's overall rate with ``prior_weight`` pseudo
-    observations so thin cells do not swing to 0 or 1.
+    The label ``next_problem`` is 1 when any of the station's observed hours
+    in the following ``horizon_hours`` hours is exactly empty or full (a
+    range window per station over its hourly rows).
     """
     r = F.col("occupancy_ratio")
     occ = occupancy.where(r.isNotNull()).select(
@@ -115,25 +113,52 @@ def station_empty_risk_model(
     )
     ahead = Window.partitionBy("station_id").orderBy("t").rangeBetween(1, horizon_hours * 3600)
     labelled = occ.withColumn("next_problem", F.coalesce(F.max("problem").over(ahead), F.lit(0)))
-    labelled = labelled.join(weather.select("date_hour_utc", "precip_mm"), "date_hour_utc", "left").select(
+    return labelled.join(weather.select("date_hour_utc", "precip_mm"), "date_hour_utc", "left").select(
         "station_id",
+        "date_hour_utc",
         _day_type(F.col("date_hour_utc")).alias("day_type"),
         F.hour("date_hour_utc").cast("int").alias("hour_of_day"),
         (F.coalesce(F.col("precip_mm"), F.lit(0.0)) > 0).alias("wet"),
         "next_problem",
     )
-    cells = labelled.groupBy("station_id", "day_type", "hour_of_day", "wet").agg(
+
+
+def fit_risk(labelled: DataFrame, prior_weight: float = 5.0) -> DataFrame:
+    """Per cell (station, weekday type, hour, wet): counts and the rate shrunk toward the station's rate."""
+    cells = labelled.groupBy(*RISK_CELL).agg(
         F.count(F.lit(1)).alias("n_obs"), F.sum("next_problem").cast("bigint").alias("n_problem_next")
     )
     prior = labelled.groupBy("station_id").agg(F.avg("next_problem").alias("station_rate"))
     return cells.join(prior, "station_id").select(
-        "station_id",
-        "day_type",
-        "hour_of_day",
-        "wet",
+        *RISK_CELL,
         "n_obs",
         "n_problem_next",
         ((F.col("n_problem_next") + F.lit(prior_weight) * F.col("station_rate")) / (F.col("n_obs") + F.lit(prior_weight)))
         .cast("double")
         .alias("risk"),
+        F.col("station_rate").cast("double").alias("station_rate"),
     )
+
+
+def score_risk(model: DataFrame, rows: DataFrame, default_rate: float) -> DataFrame:
+    """Attach the model's risk to feature rows: the cell's rate, else the station's, else ``default_rate``."""
+    station = model.select("station_id", "station_rate").distinct()
+    return (
+        rows.join(model.select(*RISK_CELL, "risk"), RISK_CELL, "left")
+        .join(station, "station_id", "left")
+        .withColumn("risk", F.coalesce("risk", "station_rate", F.lit(default_rate)))
+        .drop("station_rate")
+    )
+
+
+def station_empty_risk_model(
+    occupancy: DataFrame, weather: DataFrame, horizon_hours: int = 3, prior_weight: float = 5.0
+) -> DataFrame:
+    """Chance that a station is empty or full within the next ``horizon_hours`` observed hours.
+
+    Rates are learned per station, weekday or weekend, hour of day and wet or
+    dry hour, shrunk toward the station's overall rate with ``prior_weight``
+    pseudo observations so thin cells do not swing to 0 or 1.
+    """
+    model = fit_risk(label_next_problem(occupancy, weather, horizon_hours), prior_weight)
+    return model.drop("station_rate")

@@ -52,3 +52,59 @@ def test_risk_model_rates_are_probabilities(spark, small):
     rows = jobs.station_empty_risk_model(spark, small).collect()
     assert rows
     assert all(0.0 <= r["risk"] <= 1.0 and 0 <= r["n_problem_next"] <= r["n_obs"] for r in rows)
+
+
+def _held_out(spark, data_dir):
+    from datetime import timedelta
+
+    from pyspark.sql import functions as F
+
+    from dockline.functions.scalars import ntz_literal
+    from dockline.plans import staging
+
+    log = raw.station_log(spark, data_dir)
+    weather = staging.stg_weather_hourly(raw.weather_log(spark, data_dir))
+    docked = hourly.int_bikes_docked_hourly(log)
+    moved = hourly.int_bikes_moved_hourly(docked)
+    last = moved.agg(F.max("date_hour_utc")).first()[0]
+    return log, weather, docked, moved, last, timedelta, F, ntz_literal, staging
+
+
+def test_forecast_beats_a_flat_mean_on_a_held_out_day(spark, medium):
+    from dockline.plans import forecast
+
+    log, weather, docked, moved, last, timedelta, F, ntz_literal, _ = _held_out(spark, medium)
+    split = (last - timedelta(days=1)).replace(hour=0)
+    train = moved.where(F.col("date_hour_utc") < ntz_literal(split))
+    fc = forecast.hourly_demand_forecast(train, weather).toPandas()
+    actual = moved.where(F.col("date_hour_utc") >= ntz_literal(split)).toPandas()
+    both = fc.merge(actual, on="date_hour_utc")
+    assert len(both) >= 20
+    flat = train.agg(F.avg("bikes_moved_estimate")).first()[0]
+    model_error = (both["forecast_rides"] - both["bikes_moved_estimate"]).abs().mean()
+    flat_error = (flat - both["bikes_moved_estimate"]).abs().mean()
+    assert model_error < flat_error
+
+
+def test_risk_model_beats_a_constant_rate_on_held_out_hours(spark, medium):
+    from dockline.plans import forecast
+
+    log, weather, docked, moved, last, timedelta, F, ntz_literal, staging = _held_out(spark, medium)
+    occ = hourly.hourly_occupancy(docked, staging.stg_station_snapshot(log))
+    labelled = forecast.label_next_problem(occ, weather)
+    split = (last - timedelta(days=4)).replace(hour=0)
+    train = labelled.where(F.col("date_hour_utc") < ntz_literal(split))
+    # Held-out hours end three hours before the data, so their labels are complete.
+    test = labelled.where(
+        (F.col("date_hour_utc") >= ntz_literal(split)) & (F.col("date_hour_utc") < ntz_literal(last - timedelta(hours=3)))
+    )
+    base = train.agg(F.avg("next_problem")).first()[0]
+    scored = forecast.score_risk(forecast.fit_risk(train), test, base).toPandas()
+    eps = 1e-6
+
+    def log_loss(p):
+        p = p.clip(eps, 1 - eps)
+        y = scored["next_problem"]
+        return float(-(y * np.log(p) + (1 - y) * np.log(1 - p)).mean())
+
+    assert log_loss(scored["risk"]) < log_loss(scored["risk"] * 0 + base)
