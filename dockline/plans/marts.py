@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockline.functions.scalars import (
@@ -140,19 +140,6 @@ def latest_station_name(readings: DataFrame) -> DataFrame:
     )
 
 
-def problem_hours(docked: DataFrame, readings: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
-    """Per station over the horizon: observed, empty and full hours (problem stations only)."""
-    occ = hourly_occupancy(since(docked, "date_hour_utc", horizon_start(as_of, days)), readings)
-    r = F.col("occupancy_ratio")
-    counts = occ.groupBy("station_id").agg(
-        F.count(r).alias("total_hours"),
-        F.count_if(r == 0).alias("hours_empty"),
-        F.count_if(r == 1).alias("hours_full"),
-    )
-    counts = counts.withColumn("hours_problem", F.col("hours_empty") + F.col("hours_full"))
-    return counts.where(F.col("hours_problem") > 0)
-
-
 def _problem_columns(df: DataFrame) -> DataFrame:
     return df.select(
         "station_name",
@@ -167,6 +154,30 @@ def _problem_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def station_profiles(readings: DataFrame) -> DataFrame:
+    """Per station and each name it carried: the station's latest known capacity and latest name.
+
+    One aggregation by (station, name) over the staged readings, then
+    per-station window aggregates over those few rows, so the readings are
+    read and shuffled once for both the capacity and the names.  A station
+    that never had a name keeps its one row with a NULL name.
+    """
+    cap, ts, name = F.col("capacity"), F.col("snapshot_ts_utc"), F.col("name")
+    per_name = readings.groupBy("station_id", "name").agg(
+        F.max_by(cap, F.when(cap.isNotNull(), ts)).alias("cap"),
+        F.max(F.when(cap.isNotNull(), ts)).alias("cap_ts"),
+        F.max(ts).alias("seen_ts"),
+    )
+    station = Window.partitionBy("station_id")
+    return per_name.select(
+        "station_id",
+        F.col("name").alias("station_name"),
+        F.max_by("cap", "cap_ts").over(station).alias("latest_capacity"),
+        F.max_by("name", F.when(name.isNotNull(), F.col("seen_ts"))).over(station).alias("latest_name"),
+        F.count("name").over(station).alias("n_names"),
+    ).where(name.isNotNull() | (F.col("n_names") == 0))
+
+
 def mart_station_problem_summary(
     docked: DataFrame, readings: DataFrame, as_of: datetime, days: int = 30, names: str = "all"
 ) -> DataFrame:
@@ -174,14 +185,28 @@ def mart_station_problem_summary(
 
     ``names='all'`` gives one row per distinct name a station ever carried
     (so a renamed station appears once per name); ``names='latest'`` gives
-    one row per station named by its latest known name.
+    one row per station named by its latest known name.  Docked hours are
+    first counted per station and bike count, so the join with the station
+    profiles carries at most a few dozen rows per station.
     """
-    counts = problem_hours(docked, readings, as_of, days)
+    hours = since(docked, "date_hour_utc", horizon_start(as_of, days)).groupBy("station_id", "bikes_docked").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    prof = station_profiles(readings)
     if names == "latest":
-        named = counts.join(latest_station_name(readings), "station_id", "left")
+        prof = prof.select("station_id", F.col("latest_name").alias("station_name"), "latest_capacity").distinct()
     else:
-        named = counts.join(station_names(readings), "station_id", "left")
-    return _problem_columns(named)
+        prof = prof.select("station_id", "station_name", "latest_capacity")
+    c = F.col("latest_capacity")
+    ratio = F.when(c != 0, F.col("bikes_docked") / c)
+    n = F.col("n")
+    counts = hours.join(prof, "station_id").groupBy("station_id", "station_name").agg(
+        F.coalesce(F.sum(F.when(ratio.isNotNull(), n)), F.lit(0)).cast("bigint").alias("total_hours"),
+        F.coalesce(F.sum(F.when(ratio == 0, n)), F.lit(0)).cast("bigint").alias("hours_empty"),
+        F.coalesce(F.sum(F.when(ratio == 1, n)), F.lit(0)).cast("bigint").alias("hours_full"),
+    )
+    counts = counts.withColumn("hours_problem", F.col("hours_empty") + F.col("hours_full"))
+    return _problem_columns(counts.where(F.col("hours_problem") > 0))
 
 
 def latest_reading_per_station(log: DataFrame) -> DataFrame:
