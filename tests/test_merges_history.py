@@ -60,3 +60,14 @@ def test_history_matches_run_by_run(spark, data_root, folder):
     assert_same_rows(got, expected)
     open_counts = got.where("valid_to IS NULL").groupBy("station_id").count().where("count > 1")
     assert open_counts.count() == 0
+
+
+def test_history_as_of_picks_the_valid_version(spark, small):
+    from datetime import datetime
+
+    expected = snapshot_history(pd.read_parquet(f"{small}/station_snapshot.parquet"))
+    t = datetime(2025, 6, 28, 12, 0)
+    valid = expected[(expected["valid_from"] <= t) & (expected["valid_to"].isna() | (expected["valid_to"] > t))]
+    got = history.history_as_of(history.snapshot_history(raw.station_log(spark, small)), t)
+    assert_same_rows(got, valid)
+    assert got.groupBy("station_id").count().where("count > 1").count() == 0
