@@ -37,36 +37,43 @@ def _as_of(log: DataFrame, as_of: datetime | None) -> datetime:
 
 
 def stg_station_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed station readings, one per station and snapshot time, latest load winning."""
     log, _ = _logs(spark, data_dir)
     return staging.stg_station_snapshot(log)
 
 
 def stg_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly weather, one row per hour from its latest load."""
     _, wlog = _logs(spark, data_dir)
     return staging.stg_weather_hourly(wlog)
 
 
 def int_bikes_docked_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes docked per station and UTC hour, from the hour's last reading."""
     log, _ = _logs(spark, data_dir)
     return hourly.int_bikes_docked_hourly(log)
 
 
 def int_bikes_moved_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network-wide bikes moved per hour, from station changes between observed hours."""
     log, _ = _logs(spark, data_dir)
     return hourly.int_bikes_moved_hourly(hourly.int_bikes_docked_hourly(log))
 
 
 def station_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in each station's docked bikes since its previous observed hour."""
     log, _ = _logs(spark, data_dir)
     return hourly.station_deltas(hourly.int_bikes_docked_hourly(log))
 
 
 def hourly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network arrivals and departures per hour."""
     log, _ = _logs(spark, data_dir)
     return hourly.hourly_flows(hourly.station_deltas(hourly.int_bikes_docked_hourly(log)))
 
 
 def hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Docked bikes over the station's latest known capacity, per station-hour."""
     log, _ = _logs(spark, data_dir)
     return hourly.hourly_occupancy(hourly.int_bikes_docked_hourly(log), staging.stg_station_snapshot(log))
 
@@ -80,6 +87,7 @@ def _moved_in_horizon(log: DataFrame, as_of: datetime, days: int) -> DataFrame:
 
 
 def mart_hourly_ride_trend(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Ride estimates by hour of day over the last 30 days."""
     log, _ = _logs(spark, data_dir)
     as_of = _as_of(log, as_of)
     return marts.presented("mart_hourly_ride_trend", marts.mart_hourly_ride_trend(_moved_in_horizon(log, as_of, 30), as_of))
@@ -88,6 +96,7 @@ def mart_hourly_ride_trend(spark: SparkSession, data_dir: str, as_of: datetime |
 def mart_hourly_rides_by_day_of_week(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
+    """Ride estimates by weekday and hour over the last 30 days."""
     log, _ = _logs(spark, data_dir)
     as_of = _as_of(log, as_of)
     by_dow = marts.mart_hourly_rides_by_day_of_week(_moved_in_horizon(log, as_of, 30), as_of)
@@ -95,6 +104,7 @@ def mart_hourly_rides_by_day_of_week(
 
 
 def mart_daily_weather_rides(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Daily rides beside daily weather for the last 90 days."""
     log, wlog = _logs(spark, data_dir)
     as_of = _as_of(log, as_of)
     start = marts.first_whole_day(hourly.horizon_start(as_of, 90))
@@ -113,36 +123,43 @@ def _problem_summary(spark: SparkSession, data_dir: str, as_of: datetime | None,
 def mart_station_problem_summary(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
+    """Stations empty or full in the last 30 days, one row per name carried."""
     return marts.presented("mart_station_problem_summary", _problem_summary(spark, data_dir, as_of, "all"))
 
 
 def station_problem_summary_latest_name(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
+    """Problem stations, one row each, named by their latest name."""
     return _problem_summary(spark, data_dir, as_of, "latest")
 
 
 def mart_station_status_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's latest reading and occupancy (capacity above zero only)."""
     log, _ = _logs(spark, data_dir)
     return marts.presented("mart_station_status_current", marts.mart_station_status_current(log))
 
 
 def daily_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total estimated rides per UTC date over all history."""
     log, _ = _logs(spark, data_dir)
     return marts.daily_rides(hourly.int_bikes_moved_hourly(hourly.int_bikes_docked_hourly(log)))
 
 
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rain total and mean wind, temperature and humidity per UTC date."""
     _, wlog = _logs(spark, data_dir)
     return marts.daily_weather(staging.stg_weather_hourly(wlog))
 
 
 def station_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct name each station has carried."""
     log, _ = _logs(spark, data_dir)
     return marts.station_names(staging.stg_station_snapshot(log))
 
 
 def station_problem_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty and full hours per station and date over all history."""
     log, _ = _logs(spark, data_dir)
     return marts.station_problem_daily(hourly.int_bikes_docked_hourly(log), staging.stg_station_snapshot(log))
 
@@ -161,38 +178,47 @@ def _weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_station_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station readings shredded from landed station responses."""
     return payloads.parse_station_payloads(_station_payloads(spark, data_dir))
 
 
 def station_payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed station responses that are not JSON, and elements without an id."""
     return payloads.station_payload_rejects(_station_payloads(spark, data_dir))
 
 
 def resolve_station_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed station element's capacity: declared slots, else bikes plus docks."""
     return payloads.resolve_station_capacity(_station_payloads(spark, data_dir))
 
 
 def station_payload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed station response: valid or not, feed time, station count."""
     return payloads.station_payload_summary(_station_payloads(spark, data_dir))
 
 
 def preview_station_payload(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` station elements of every landed response."""
     return payloads.preview_station_payload(_station_payloads(spark, data_dir), n)
 
 
 def check_station_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed station elements whose declared slots disagree with bikes plus docks."""
     return payloads.check_station_capacity(_station_payloads(spark, data_dir))
 
 
 def parse_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly weather rows zipped from landed weather responses."""
     return payloads.parse_weather_payloads(_weather_payloads(spark, data_dir))
 
 
 def weather_payload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed weather response: valid or not, number of hourly points."""
     return payloads.weather_payload_summary(_weather_payloads(spark, data_dir))
 
 
 def preview_weather_payload(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` hourly points of every landed weather response."""
     return payloads.preview_weather_payload(_weather_payloads(spark, data_dir), n)
 
 
@@ -366,32 +392,38 @@ def _checked_relations(log: DataFrame, wlog: DataFrame):
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows violating the declared not-null checks of the five checked relations."""
     log, wlog = _logs(spark, data_dir)
     return checks.not_null_violations(*_checked_relations(log, wlog))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen declared checks with their failure counts."""
     log, wlog = _logs(spark, data_dir)
     return checks.quality_report(*_checked_relations(log, wlog))
 
 
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(station_id, snapshot_ts_utc) pairs loaded more than once."""
     log, _ = _logs(spark, data_dir)
     return quality.check_unique_combination(log, ["station_id", "snapshot_ts_utc"])
 
 
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly docked rows with negative bikes or capacity."""
     log, _ = _logs(spark, data_dir)
     docked = hourly.int_bikes_docked_hourly(log)
     return quality.check_accepted_range(docked, ["station_id", "date_hour_utc"], ["bikes_docked", "capacity"])
 
 
 def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Age of each raw source's newest load against its warn and error limits."""
     log, wlog = _logs(spark, data_dir)
     return quality.source_freshness({"station_snapshot": log, "weather_hourly": wlog}, _as_of(log, as_of))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station log rows loaded more than 48 hours after their snapshot time."""
     log, _ = _logs(spark, data_dir)
     return quality.late_arrivals(log)
 
@@ -427,6 +459,7 @@ def _daily_mart(spark: SparkSession, data_dir: str, as_of: datetime | None) -> D
 
 
 def station_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Red or green status of each current station."""
     log, _ = _logs(spark, data_dir)
     return insights.station_health(marts.mart_station_status_current(log))
 
@@ -434,47 +467,57 @@ def station_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_problem_stations(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None, k: int = 10, chronic_pct: float = 20.0
 ) -> DataFrame:
+    """The ``k`` stations with the highest downtime share, flagged chronic."""
     return insights.top_problem_stations(mart_station_problem_summary(spark, data_dir, as_of), k, chronic_pct)
 
 
 def weekly_ride_trend(spark: SparkSession, data_dir: str, as_of: datetime | None = None, weeks: int = 10) -> DataFrame:
+    """Rides per Monday-start week with week-over-week change."""
     return insights.weekly_ride_trend(_daily_mart(spark, data_dir, as_of), weeks)
 
 
 def weather_ride_correlation(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Pearson correlation of daily rides with rain, wind and temperature."""
     return insights.weather_ride_correlation(_daily_mart(spark, data_dir, as_of))
 
 
 def wet_dry_ride_means(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Mean daily rides on wet days against dry days."""
     return insights.wet_dry_ride_means(_daily_mart(spark, data_dir, as_of))
 
 
 def peak_hours(spark: SparkSession, data_dir: str, as_of: datetime | None = None, k: int = 3) -> DataFrame:
+    """Busiest and quietest hours for weekdays and weekends."""
     return insights.peak_hours(mart_hourly_rides_by_day_of_week(spark, data_dir, as_of), k)
 
 
 def approx_hourly_ride_median(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Approximate median ride estimate per hour of day over the last 30 days."""
     log, _ = _logs(spark, data_dir)
     as_of = _as_of(log, as_of)
     return insights.approx_hourly_ride_median(_moved_in_horizon(log, as_of, 30), as_of)
 
 
 def weather_demand_regression(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Least-squares fit of daily rides on rain, wind and temperature."""
     return insights.weather_demand_regression(spark, _daily_mart(spark, data_dir, as_of))
 
 
 def weather_forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How later loads revised each hour's weather."""
     _, wlog = _logs(spark, data_dir)
     return insights.weather_forecast_revisions(wlog)
 
 
 def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of hourly network rides for the day after the newest ride hour."""
     log, wlog = _logs(spark, data_dir)
     moved = hourly.int_bikes_moved_hourly(hourly.int_bikes_docked_hourly(log))
     return forecast.hourly_demand_forecast(moved, staging.stg_weather_hourly(wlog))
 
 
 def station_empty_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned chance of a station being empty or full within the next hours."""
     log, wlog = _logs(spark, data_dir)
     occ = hourly.hourly_occupancy(hourly.int_bikes_docked_hourly(log), staging.stg_station_snapshot(log))
     return forecast.station_empty_risk_model(occ, staging.stg_weather_hourly(wlog))
@@ -511,5 +554,6 @@ def scheduled_refresh_chain(spark: SparkSession, data_dir: str, as_of: datetime
 
 
 def scalar_helpers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scalar helpers (hour, rounded occupancy, safe ratio, calendar fields) per reading."""
     log, _ = _logs(spark, data_dir)
     return staging.scalar_helpers(staging.stg_station_snapshot(log))
