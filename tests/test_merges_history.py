@@ -71,3 +71,29 @@ def test_history_as_of_picks_the_valid_version(spark, small):
     got = history.history_as_of(history.snapshot_history(raw.station_log(spark, small)), t)
     assert_same_rows(got, valid)
     assert got.groupBy("station_id").count().where("count > 1").count() == 0
+
+
+def test_schema_change_follows_retyped_columns(spark):
+    t = spark.createDataFrame([(1, 10), (2, 20)], "k int, x int")
+    b = spark.createDataFrame([(2, 2.5)], "k int, x double")
+    out = merge.merge_schema_change(t, b, ["k"], "sync_all_columns")
+    assert dict(out.dtypes)["x"] == "double"
+    assert sorted(map(tuple, out.collect())) == [(1, 10.0), (2, 2.5)]
+
+
+def test_partition_merge_replay_leaves_the_table_unchanged(spark, small):
+    from dockline.plans import ingest
+    from dockline.session import new_work_dir
+    from dockline.sources.store import TableStore
+
+    store = TableStore(spark, new_work_dir(spark, "replay-test"))
+    ingest.build_station_table(store, raw.station_log(spark, small))
+    landed = raw.station_payloads(spark, small)
+    ingest.ingest_station_batch(store, landed, "b1")
+    once = ingest.read_station_table(store).toPandas()
+    ingest.ingest_station_batch(store, landed, "b1")
+    assert_same_rows(ingest.read_station_table(store), once)
+    ingest.ingest_station_batch(store, landed, "b2")
+    assert_same_rows(ingest.read_station_table(store), once)
+    rejects = store.read("station_rejects", ingest.REJECTS_SCHEMA)
+    assert rejects.groupBy("poll_id", "pos").count().where("count > 1").count() == 0
