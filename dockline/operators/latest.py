@@ -44,17 +44,3 @@ def latest_per_bucket(
     return latest_per_key(
         df.withColumn(bucket_name, bucket), [*keys, bucket_name], order_by, columns
     )
-
-
-def earliest_per_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    columns: Sequence[str] | None = None,
-) -> DataFrame:
-    """One row per ``keys``: the row with the smallest ``order_by`` tuple."""
-    keys = list(keys)
-    carried = [c for c in (columns or df.columns) if c not in keys]
-    order = F.struct(*[F.col(c) for c in order_by])
-    picked = F.min_by(F.struct(*[F.col(c) for c in carried]), order).alias("_first")
-    return df.groupBy(*keys).agg(picked).select(*keys, *[F.col("_first")[c].alias(c) for c in carried])

@@ -9,13 +9,13 @@ top-k followed by a merge of k rows per partition.
 from __future__ import annotations
 
 import math
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockline.functions.scalars import calculate_percentage, ntz_literal, round_half_away
+from dockline.functions.scalars import calculate_percentage
 from dockline.plans.hourly import horizon_start, since
 
 

@@ -17,7 +17,6 @@ from dockline.functions.scalars import (
     day_name,
     day_of_week,
     iso_week,
-    ntz_literal,
     round_half_away,
     station_capacity,
     to_wallclock,
@@ -266,11 +265,6 @@ def station_problem_daily(docked: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def horizon_literal(as_of: datetime, days: int):
-    """The horizon start as a wall-clock literal column."""
-    return ntz_literal(horizon_start(as_of, days))
-
-
 # Presentation order of each mart, as its readers expect it: (column, direction).
 PRESENTATION_ORDER = {
     "mart_hourly_ride_trend": [("hour_of_day", "asc")],
