@@ -48,7 +48,11 @@ class TableStore:
         return bool(fs.exists(p))
 
     def _remove(self, path: str) -> None:
-        """Delete a staging folder this store created."""
+        """Delete a staging folder this store wrote in the same call.
+
+        A staged result left by an earlier, interrupted attempt is reused
+        and left in place.
+        """
         fs, p = self._fs_path(path)
         if fs.exists(p):
             fs.delete(p, True)
@@ -68,7 +72,8 @@ class TableStore:
     def replace_partitions(self, name: str, df: DataFrame, partition_col: str, batch_id: str = "current") -> None:
         """Overwrite the partitions present in ``df`` (staged first, so ``df`` may read the table)."""
         staging = self.path(f"_staging/{name}/{batch_id}")
-        if not self._done(staging):
+        wrote = not self._done(staging)
+        if wrote:
             clustered(df, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         (
             self.spark.read.schema(df.schema).parquet(staging)
@@ -77,7 +82,8 @@ class TableStore:
             .partitionBy(partition_col)
             .parquet(self.path(name))
         )
-        self._remove(staging)
+        if wrote:
+            self._remove(staging)
 
     def replace_whole(self, name: str, df: DataFrame) -> None:
         """Replace a table with ``df`` even when ``df`` reads it: staged first, then swapped in."""
@@ -108,7 +114,8 @@ class TableStore:
         """
         staging = self.path(f"_staging/{name}/{batch_id}")
         touched = None
-        if not self._done(staging):
+        wrote = not self._done(staging)
+        if wrote:
             parts = batch.select(partition_col)
             if since is not None:
                 stored = self.read(name).select(partition_col).where(F.col(partition_col) >= F.lit(since))
@@ -126,7 +133,8 @@ class TableStore:
             .partitionBy(partition_col)
             .parquet(self.path(name))
         )
-        self._remove(staging)
+        if wrote:
+            self._remove(staging)
         return len(touched) if touched is not None else -1
 
 
