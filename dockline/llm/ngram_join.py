@@ -6,8 +6,9 @@ can reach the similarity are ever computed:
 
 * Columns are ordered rare first and cut for each row into a head and a tail
   block.  The head is just long enough that two similar rows must meet in it.
-* The head block is multiplied first.  Pairs whose sizes rule the similarity
-  out are discarded; for the rest the tail block completes the overlap.
+* The head block is multiplied first.  Pairs whose sizes and first common
+  column rule the similarity out are discarded; for the rest the tail block
+  completes the overlap.
 * Of the rows that meet in one column, first only the smallest row is
   multiplied with the others.  Then only rows that are still in different
   groups are, so a large group of near copies costs about its size.
@@ -92,9 +93,14 @@ def _whole_sets(width: int, wanted) -> Callable:
     return whole
 
 
-def _reach(percent: int, a: str, b: str) -> F.Column:
-    """Whether two sets of these sizes can be similar enough at all."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _reach(percent: int, n_a: str, at_a: str, n_b: str, at_b: str) -> F.Column:
+    """Whether two rows of these sizes can be similar enough if their first common column has these places in them.
+
+    From there on the shorter remainder bounds the overlap, which must come to
+    ``percent / (100 + percent)`` of both sizes together.
+    """
+    rest = F.least(F.col(n_a) - F.col(at_a), F.col(n_b) - F.col(at_b))
+    return rest * (100 + percent) >= (F.col(n_a) + F.col(n_b)) * percent
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -137,25 +143,25 @@ def near_duplicate_groups(docs: DataFrame, width: int = 4, percent: int = 85, id
 
     same_set = ["n", "key_a", "key_b"]
     distinct = kept(rows.where("n > 0").groupBy(*same_set).agg(F.min("id").alias("node"), F.min_by("head", "id").alias("head")))
-    entries = distinct.where("node is not null").select("node", "n", F.explode("head").alias("gram"))
+    entries = distinct.where("node is not null").select("node", "n", F.posexplode("head").alias("at", "gram"))
     columns = entries.groupBy("gram").agg(F.min("node").alias("first"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
     meeting = kept(entries.join(columns, "gram"))
 
-    sizes = meeting.where("node = first").select("gram", F.col("n").alias("first_n"))
-    stars = meeting.where("node <> first").join(sizes, "gram").where(_reach(percent, "n", "first_n"))
+    sizes = meeting.where("node = first").select("gram", F.col("n").alias("first_n"), F.col("at").alias("first_at"))
+    stars = meeting.where("node <> first").join(sizes, "gram").where(_reach(percent, "n", "at", "first_n", "first_at"))
     links = kept(_similar(stars.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), texts, width, percent))
 
     groups = components(links)
     parted = meeting.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     open_columns = parted.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("gram")
-    rest = kept(parted.join(open_columns, "gram").select("gram", "node", "n", "group", "first"))
-    others = rest.select("gram", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("group").alias("group_b"))
+    rest = kept(parted.join(open_columns, "gram").select("gram", "node", "n", "at", "group", "first"))
+    others = rest.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "at", "group")))
     crossing = (
         rest.join(others, "gram")
-        .where((F.col("node") < F.col("b")) & (F.col("group") != F.col("group_b")) & (F.col("node") != F.col("first")))
-        .where(_reach(percent, "n", "n_b"))
+        .where((F.col("node") < F.col("other_node")) & (F.col("group") != F.col("other_group")) & (F.col("node") != F.col("first")))
+        .where(_reach(percent, "n", "at", "other_n", "other_at"))
     )
-    links = links.union(_similar(crossing.select(F.col("node").alias("a"), "b").distinct(), texts, width, percent))
+    links = links.union(_similar(crossing.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct(), texts, width, percent))
 
     groups = components(links)
     named = distinct.join(groups, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component_id"))
