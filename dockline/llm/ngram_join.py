@@ -29,8 +29,8 @@ from dockline.llm.components import components
 from dockline.llm.tables import kept, may_hold, membership
 from dockline.llm.words import NOT_BLANK, distinct_shingles, mix
 
-#: So many of the most frequent n-grams are known by count when columns are ordered; the order never changes a result.
-KNOWN_FREQUENT = 1 << 16
+#: Frequent n-grams are known by count in so many cells, whatever their number; the order of columns never changes a result.
+FREQUENT_CELLS = 1 << 20
 #: An n-gram counts as frequent in a batch of documents from so many documents on.
 FREQUENT_IN_BATCH = 3
 
@@ -50,18 +50,13 @@ def _rows(width: int, percent: int, frequent) -> Callable:
     """Each document's set: its size, a 128-bit key that equal sets share, and its head."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, times = frequent.value
+        times = frequent.value
         for batch in batches:
             sizes, keys, others, heads = [], [], [], []
             for found in distinct_shingles(batch.column("text"), NOT_BLANK, width):
                 n = len(found)
                 head = n - (percent * n + 99) // 100 + 1 if n else 0
-                if len(grams) and n:
-                    at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
-                    count = np.where(grams[at] == found, times[at], 0)
-                    first = found[np.argsort(count, kind="stable")[:head]]
-                else:
-                    first = found[:head]
+                first = found[np.argsort(times[found & np.uint64(FREQUENT_CELLS - 1)], kind="stable")[:head]]
                 sizes.append(n)
                 keys.append(int(found.sum().view(np.int64)))
                 others.append(int(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum().view(np.int64)))
@@ -103,9 +98,20 @@ def _reach(percent: int, n_a: str, at_a: str, n_b: str, at_b: str) -> F.Column:
     return rest * (100 + percent) >= (F.col(n_a) + F.col(n_b)) * percent
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Of pairs (a, b), those with a similarity of at least ``percent``, by the exact overlap of their whole sets."""
-    pairs = kept(pairs)
+def _similar(pairs: DataFrame, heads: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Of pairs (a, b), those with a similarity of at least ``percent``, by the exact overlap of their whole sets.
+
+    The overlap in the head block plus the longer tail bounds a pair's whole
+    overlap, which rules out most pairs before any whole set is read.
+    """
+
+    def of(node: str) -> DataFrame:
+        return heads.select(F.col("node").alias(node), F.col("n").alias(f"n_{node}"), F.col("head").alias(f"head_{node}"))
+
+    tail = F.greatest(F.col("n_a") - F.size("head_a"), F.col("n_b") - F.size("head_b"))
+    most = F.size(F.array_intersect("head_a", "head_b")) + tail
+    near = pairs.join(of("a"), "a").join(of("b"), "b").where(most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
+    pairs = kept(near.select("a", "b").distinct())
     members = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = texts.mapInArrow(_whole_sets(width, membership(members)), "id long, grams array<long>")
     left = sets.select(F.col("id").alias("a"), F.col("grams").alias("grams_a"))
@@ -127,18 +133,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 4, percent: int = 85, id
     id are grouped by the ids of their copies, or get no group.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    top = (
+    cells = (
         texts.select("text")
         .mapInArrow(_frequent(width), "gram long, times long")
-        .groupBy("gram")
+        .groupBy(F.pmod("gram", F.lit(FREQUENT_CELLS)).alias("cell"))
         .agg(F.sum("times").alias("times"))
-        .orderBy(F.desc("times"), "gram")
-        .limit(KNOWN_FREQUENT)
         .toPandas()
     )
-    grams = top["gram"].to_numpy(dtype=np.int64).view(np.uint64)
-    order = np.argsort(grams)
-    frequent = docs.sparkSession.sparkContext.broadcast((grams[order], top["times"].to_numpy(dtype=np.int64)[order]))
+    times = np.zeros(FREQUENT_CELLS, dtype=np.int64)
+    times[cells["cell"].to_numpy(dtype=np.int64)] = cells["times"]
+    frequent = docs.sparkSession.sparkContext.broadcast(times)
     rows = kept(texts.mapInArrow(_rows(width, percent, frequent), "id long, n long, key_a long, key_b long, head array<long>"))
 
     same_set = ["n", "key_a", "key_b"]
@@ -149,7 +153,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 4, percent: int = 85, id
 
     sizes = meeting.where("node = first").select("gram", F.col("n").alias("first_n"), F.col("at").alias("first_at"))
     stars = meeting.where("node <> first").join(sizes, "gram").where(_reach(percent, "n", "at", "first_n", "first_at"))
-    links = kept(_similar(stars.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), texts, width, percent))
+    links = kept(_similar(stars.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), distinct, texts, width, percent))
 
     groups = components(links)
     parted = meeting.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
@@ -161,7 +165,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 4, percent: int = 85, id
         .where((F.col("node") < F.col("other_node")) & (F.col("group") != F.col("other_group")) & (F.col("node") != F.col("first")))
         .where(_reach(percent, "n", "at", "other_n", "other_at"))
     )
-    links = links.union(_similar(crossing.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct(), texts, width, percent))
+    links = links.union(_similar(crossing.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct(), distinct, texts, width, percent))
 
     groups = components(links)
     named = distinct.join(groups, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component_id"))
