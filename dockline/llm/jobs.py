@@ -3,11 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dockline.llm.decontamination import find_test_items
+from dockline.llm.licences import find_licences, licence_summary
+from dockline.llm.mixing import mix_sources
 from dockline.llm.ngram_join import near_duplicate_groups
+from dockline.llm.sharding import shuffle_into_shards
 from dockline.llm.tables import table
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share at least 85 per cent of their four-word shingles."""
     return near_duplicate_groups(table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find documents that hold at least 80 per cent of a benchmark item's five-word shingles."""
+    return find_test_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), width=5, percent=80)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the licence phrases and notices in every document."""
+    return licence_summary(find_licences(table(spark, data_dir, "documents")))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the documents' sources as evenly as two passes over a source allow; one row for each use of a document."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return mix_sources(docs, max_passes=2.0).drop("text")
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shuffle the documents into 40 shards; which shard a document goes to depends on its id and the number of shards."""
+    placed = shuffle_into_shards(table(spark, data_dir, "documents").select("doc_id", "text"), shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
