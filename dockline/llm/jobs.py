@@ -11,6 +11,9 @@ from dockline.llm.mixing import mix_sources
 from dockline.llm.ngram_join import near_duplicate_groups
 from dockline.llm.sharding import shuffle_into_shards
 from dockline.llm.tables import table
+from dockline.llm.toxicity import score_toxicity
+from dockline.llm.warc import archive_summary, read_archive, write_archive
+from dockline.session import new_work_dir
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +41,19 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the documents into 40 shards; which shard a document goes to depends on its id and the number of shards."""
     placed = shuffle_into_shards(table(spark, data_dir, "documents").select("doc_id", "text"), shards=40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's text for toxicity; a quarter of the labels is held out of training, to measure on."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scored = score_toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where(~held_out), columns=["doc_id"])
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC files, read them back and report every record."""
+    folder = new_work_dir(spark, "archive")
+    write_archive(table(spark, data_dir, "pages"), folder)
+    return archive_summary(read_archive(spark, folder, payload="verify"))

@@ -80,7 +80,7 @@ def spans(data: np.ndarray, word_bytes: np.ndarray) -> Spans:
     return Spans(edges[::2], edges[1::2], sums)
 
 
-def _pieces(data: np.ndarray, word_bytes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def pieces(data: np.ndarray, word_bytes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Cut a long text between words, so that working memory does not grow with it."""
     start = 0
     while len(data) - start > BLOCK_BYTES:
@@ -117,7 +117,7 @@ def words_of(texts: pa.Array, word_bytes: np.ndarray) -> Iterator[Words]:
     """Word hashes of all texts, a block of whole documents at a time."""
     for first, offsets, data in blocks(texts):
         starts, hashes = [], []
-        for at, piece in _pieces(data, word_bytes):
+        for at, piece in pieces(data, word_bytes):
             found = spans(piece, word_bytes)
             starts.append(found.starts + at)
             hashes.append(found.hashes())
