@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from dockline.llm.decontamination import find_test_items
 from dockline.llm.licences import find_licences, licence_summary
 from dockline.llm.mixing import mix_sources
+from dockline.llm.neighbours import link_near_vectors
 from dockline.llm.ngram_join import near_duplicate_groups
+from dockline.llm.perplexity import judge_quality
 from dockline.llm.sharding import shuffle_into_shards
 from dockline.llm.tables import table
 from dockline.llm.toxicity import score_toxicity
@@ -57,3 +59,14 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "archive")
     write_archive(table(spark, data_dir, "pages"), folder)
     return archive_summary(read_archive(spark, folder, payload="verify"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by a language model of the documents labelled as good."""
+    trusted = table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    return judge_quality(table(spark, data_dir, "documents"), trusted)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link embeddings of equal label whose cosine is at least 0.98."""
+    return link_near_vectors(table(spark, data_dir, "embeddings"), threshold=0.98)
