@@ -22,6 +22,8 @@ from dockline.llm.tables import kept
 from dockline.llm.words import blocks, mix
 
 ORDER = 5
+#: Text in one partition: the larger its batches, the fewer n-grams are asked for twice.
+PARTITION_BYTES = 64 << 20
 #: Trusted documents, one in so many, that set the thresholds instead of the counts.
 HELD_BACK = 10
 #: A language's threshold: this quantile of its trusted documents' surprise, and a margin in nats a byte.
@@ -129,7 +131,9 @@ def kneser_ney(counts: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
 
 def perplexities(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """Score ``docs`` (id, lang, text) by a model of ``counts``: doc_id, lang, bytes and surprise in nats."""
-    requests = kept(docs.mapInArrow(_requests, "batch long, gram long"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    docs = docs.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, size // PARTITION_BYTES))
+    requests = docs.mapInArrow(_requests, "batch long, gram long")
     answers = requests.select("gram").distinct().withColumn("p", F.lit(1 / 256))
     for order, (own, left) in enumerate(kneser_ney(counts), 1):
         answers = answers.withColumn("part", _lowest(F.col("gram"), order)).withColumn("before", F.shiftright("part", 8))
