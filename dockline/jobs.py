@@ -33,6 +33,14 @@ def _as_of(log: DataFrame, as_of: datetime | None) -> datetime:
     return as_of if as_of is not None else params.default_as_of(log)
 
 
+def _written(spark: SparkSession, name: str, df: DataFrame, dated_by: str | None = None) -> DataFrame:
+    """Overwrite the stored table ``name`` with ``df``, by date if ``dated_by`` is given, and read it back."""
+    store, rows = _store(spark, name), df if dated_by is None else incremental.partitioned(df, dated_by)
+    store.declare(name, rows.schema)
+    store.write(name, rows, incremental.PART if dated_by else None)
+    return store.read(name).select(*df.columns)
+
+
 # --- staging and hourly -------------------------------------------------
 
 
@@ -51,13 +59,14 @@ def stg_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def int_bikes_docked_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bikes docked per station and UTC hour, from the hour's last reading."""
     log, _ = _logs(spark, data_dir)
-    return hourly.int_bikes_docked_hourly(log)
+    return _written(spark, "int_bikes_docked_hourly", hourly.int_bikes_docked_hourly(log), "date_hour_utc")
 
 
 def int_bikes_moved_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network-wide bikes moved per hour, from station changes between observed hours."""
     log, _ = _logs(spark, data_dir)
-    return hourly.int_bikes_moved_hourly(hourly.int_bikes_docked_hourly(log))
+    moved = hourly.int_bikes_moved_hourly(hourly.int_bikes_docked_hourly(log))
+    return _written(spark, "int_bikes_moved_hourly", moved, "date_hour_utc")
 
 
 def station_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +99,8 @@ def mart_hourly_ride_trend(spark: SparkSession, data_dir: str, as_of: datetime |
     """Ride estimates by hour of day over the last 30 days."""
     log, _ = _logs(spark, data_dir)
     as_of = _as_of(log, as_of)
-    return marts.presented("mart_hourly_ride_trend", marts.mart_hourly_ride_trend(_moved_in_horizon(log, as_of, 30), as_of))
+    trend = marts.mart_hourly_ride_trend(_moved_in_horizon(log, as_of, 30), as_of)
+    return marts.presented("mart_hourly_ride_trend", _written(spark, "mart_hourly_ride_trend", trend))
 
 
 def mart_hourly_rides_by_day_of_week(
@@ -100,7 +110,7 @@ def mart_hourly_rides_by_day_of_week(
     log, _ = _logs(spark, data_dir)
     as_of = _as_of(log, as_of)
     by_dow = marts.mart_hourly_rides_by_day_of_week(_moved_in_horizon(log, as_of, 30), as_of)
-    return marts.presented("mart_hourly_rides_by_day_of_week", by_dow)
+    return marts.presented("mart_hourly_rides_by_day_of_week", _written(spark, "mart_hourly_rides_by_day_of_week", by_dow))
 
 
 def mart_daily_weather_rides(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
@@ -110,7 +120,7 @@ def mart_daily_weather_rides(spark: SparkSession, data_dir: str, as_of: datetime
     start = marts.first_whole_day(hourly.horizon_start(as_of, 90))
     moved = incremental.moved_since(log, start)
     daily = marts.mart_daily_weather_rides(moved, staging.stg_weather_hourly(wlog), as_of)
-    return marts.presented("mart_daily_weather_rides", daily)
+    return marts.presented("mart_daily_weather_rides", _written(spark, "mart_daily_weather_rides", daily, "date"))
 
 
 def _problem_summary(spark: SparkSession, data_dir: str, as_of: datetime | None, names: str) -> DataFrame:
@@ -124,7 +134,8 @@ def mart_station_problem_summary(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Stations empty or full in the last 30 days, one row per name carried."""
-    return marts.presented("mart_station_problem_summary", _problem_summary(spark, data_dir, as_of, "all"))
+    problems = _written(spark, "mart_station_problem_summary", _problem_summary(spark, data_dir, as_of, "all"))
+    return marts.presented("mart_station_problem_summary", problems)
 
 
 def station_problem_summary_latest_name(
@@ -137,7 +148,9 @@ def station_problem_summary_latest_name(
 def mart_station_status_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's latest reading and occupancy (capacity above zero only)."""
     log, _ = _logs(spark, data_dir)
-    return marts.presented("mart_station_status_current", marts.mart_station_status_current(log))
+    return marts.presented(
+        "mart_station_status_current", _written(spark, "mart_station_status_current", marts.mart_station_status_current(log))
+    )
 
 
 def daily_rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +278,7 @@ def ingest_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     _, wlog = _logs(spark, data_dir)
     store = _store(spark, "ingest-weather")
     ingest.build_weather_table(store, wlog)
-    ingest.ingest_weather_batch(store, raw.weather_payloads(spark, data_dir), "landed")
+    ingest.ingest_weather_batch(store, raw.weather_payloads(spark, data_dir))
     return ingest.read_weather_table(store)
 
 
@@ -279,7 +292,12 @@ def merge_by_key(spark: SparkSession, data_dir: str, t: datetime | None = None)
     t = _weather_split(wlog, t)
     target = staging.stg_weather_hourly(incremental.loaded_before(wlog, t))
     batch = staging.stg_weather_hourly(wlog.where(F.col("loaded_at_utc") >= ts_literal(t)))
-    return merge.merge_by_key(target, batch, ["date_hour_utc"])
+    store = _store(spark, "weather-merge")
+    store.declare("weather", incremental.partitioned(target, "date_hour_utc").schema)
+    store.write("weather", incremental.partitioned(target, "date_hour_utc"), incremental.PART)
+    fresh = incremental.partitioned(batch, "date_hour_utc")
+    store.overwrite_partitions("weather", fresh, incremental.PART, lambda old, new: merge.merge_by_key(old, new, ["date_hour_utc"]))
+    return store.read("weather").select(*target.columns)
 
 
 def merge_schema_change(spark: SparkSession, data_dir: str, t: datetime | None = None) -> DataFrame:
@@ -305,8 +323,9 @@ def _split(log: DataFrame, t: datetime | None) -> datetime:
 def lookback_slice(spark: SparkSession, data_dir: str, t: datetime | None = None) -> DataFrame:
     """Staged readings an hourly refresh after loads up to ``t`` must recompute."""
     log, _ = _logs(spark, data_dir)
-    target = hourly.int_bikes_docked_hourly(incremental.loaded_before(log, _split(log, t)))
-    cutoff = incremental.hourly_cutoff(target, incremental.DOCKED_LOOKBACK)
+    newest = staging.keyed_station_rows(incremental.loaded_before(log, _split(log, t)))
+    hours = newest.select(truncate_to_hour("snapshot_ts_utc").alias("date_hour_utc"))
+    cutoff = incremental.hourly_cutoff(hours, incremental.DOCKED_LOOKBACK)
     return staging.stg_station_snapshot(incremental.lookback_slice(log, cutoff))
 
 
@@ -338,7 +357,7 @@ def docked_hourly_incremental(spark: SparkSession, data_dir: str, t: datetime |
     log, _ = _logs(spark, data_dir)
     store = _store(spark, "docked-incremental")
     target = hourly.int_bikes_docked_hourly(incremental.loaded_before(log, _split(log, t)))
-    store.write("docked", incremental._partitioned(target, "date_hour_utc"), incremental.PART)
+    store.write("docked", incremental.partitioned(target, "date_hour_utc"), incremental.PART)
     incremental.refresh_stored_hourly(
         store, "docked", lambda c: incremental.docked_slice(log, c), incremental.DOCKED_LOOKBACK
     )
@@ -351,7 +370,7 @@ def moved_hourly_incremental(spark: SparkSession, data_dir: str, t: datetime | N
     store = _store(spark, "moved-incremental")
     early = incremental.loaded_before(log, _split(log, t))
     target = hourly.int_bikes_moved_hourly(hourly.int_bikes_docked_hourly(early))
-    store.write("moved", incremental._partitioned(target, "date_hour_utc"), incremental.PART)
+    store.write("moved", incremental.partitioned(target, "date_hour_utc"), incremental.PART)
     incremental.refresh_stored_hourly(
         store, "moved", lambda c: incremental.moved_slice(log, c), incremental.MOVED_LOOKBACK
     )
@@ -370,8 +389,9 @@ def daily_weather_rides_incremental(
     early_w = staging.stg_weather_hourly(incremental.loaded_before(wlog, t))
     moved = hourly.int_bikes_moved_hourly(hourly.int_bikes_docked_hourly(early))
     target = marts.mart_daily_weather_rides(moved, early_w, as_of)
-    store.write("daily", incremental._partitioned(target, "date"), incremental.PART)
-    incremental.refresh_stored_daily(store, "daily", log, staging.stg_weather_hourly(wlog), as_of)
+    store.write("daily", incremental.partitioned(target, "date"), incremental.PART)
+    stg_w = staging.stg_weather_hourly(wlog)
+    incremental.refresh_stored_daily(store, "daily", lambda c: incremental.daily_slice(log, stg_w, as_of, c))
     return store.read("daily").select(*target.columns)
 
 
@@ -509,6 +529,18 @@ def weather_forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.weather_forecast_revisions(wlog)
 
 
+def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far forecasts of temperature and rain were off, by lead time."""
+    _, wlog = _logs(spark, data_dir)
+    return insights.weather_forecast_error(wlog)
+
+
+def station_availability_gaps(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Per station and day, hours without a reading beside hours observed empty."""
+    log, _ = _logs(spark, data_dir)
+    return insights.station_availability_gaps(log, hourly.int_bikes_docked_hourly(log), _as_of(log, as_of))
+
+
 def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast of hourly network rides for the day after the newest ride hour."""
     log, wlog = _logs(spark, data_dir)
@@ -535,7 +567,8 @@ def full_build(spark: SparkSession, data_dir: str, as_of: datetime | None = None
 def scheduled_refresh_chain(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """A full build from log rows loaded before the split time, then one load cycle.
 
-    The cycle's new arrivals are the landed station and weather responses.
+    The cycle's new arrivals are all later log rows and the landed station and
+    weather responses.
     """
     log, wlog = _logs(spark, data_dir)
     t = params.default_split(log)
@@ -549,7 +582,14 @@ def scheduled_refresh_chain(spark: SparkSession, data_dir: str, as_of: datetime
     store.write("snap_station_capacity", hist)
     run_ts = params.scalar(log, F.date_add(F.to_date(F.max("loaded_at_utc")), 1).cast("timestamp_ntz"))
     return build.refresh_cycle(
-        store, raw.station_payloads(spark, data_dir), raw.weather_payloads(spark, data_dir), as_of, run_ts, "cycle-1"
+        store,
+        raw.station_payloads(spark, data_dir),
+        raw.weather_payloads(spark, data_dir),
+        as_of,
+        run_ts,
+        "cycle-1",
+        station_loads=log.where(F.col("loaded_at_utc") >= ts_literal(t)),
+        weather_loads=wlog.where(F.col("loaded_at_utc") >= ts_literal(t)),
     )
 
 

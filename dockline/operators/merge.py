@@ -56,6 +56,27 @@ def upsert_station_snapshots(log: DataFrame) -> DataFrame:
     )
 
 
+def fold_station_log(log: DataFrame) -> DataFrame:
+    """The keyed table of ``upsert_station_snapshots`` with version columns, so that later loads can be upserted."""
+    rows = keyed_station_rows(log).withColumn("v_ts", F.col("loaded_at_utc"))
+    out = rows.groupBy("station_id", "snapshot_ts_utc").agg(
+        F.max_by(_struct([*STATION_VALUES, "v_ts"]), F.col("loaded_at_utc")).alias("v"),
+        F.min_by(_struct(["source", "loaded_at_utc"]), F.col("loaded_at_utc")).alias("f"),
+    )
+    return out.select(
+        "station_id",
+        "snapshot_ts_utc",
+        *[F.col("v")[c].alias(c) for c in STATION_VALUES],
+        F.col("f")["source"].alias("source"),
+        F.col("f")["loaded_at_utc"].alias("loaded_at_utc"),
+        F.lit(0).alias("v_origin"),
+        F.col("v")["v_ts"].alias("v_ts"),
+        F.lit(None).cast("bigint").alias("v_poll"),
+        F.lit(None).cast("int").alias("v_pos"),
+        F.lit(True).alias("from_log"),
+    )
+
+
 def upsert_weather_hourly(log: DataFrame) -> DataFrame:
     """Fold the weather load log: each hour takes every column from its latest load."""
     return latest_per_key(
@@ -113,7 +134,22 @@ def apply_station_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
         F.col("pos").cast("int").alias("v_pos"),
         F.lit(False).alias("from_log"),
     )
-    merged = t.unionByName(b).groupBy("station_id", "snapshot_ts_utc").agg(
+    return _newest_station_rows(t.unionByName(b))
+
+
+def apply_station_log(target: DataFrame, log: DataFrame) -> DataFrame:
+    """Upsert further load-log rows into a stored keyed station table; applying them again changes nothing."""
+    return _newest_station_rows(with_log_versions(target).unionByName(fold_station_log(log)))
+
+
+def apply_weather_log(target: DataFrame, log: DataFrame) -> DataFrame:
+    """Upsert further load-log rows into a stored keyed weather table."""
+    return _newest_weather_rows(with_log_versions(target).unionByName(with_log_versions(upsert_weather_hourly(log))))
+
+
+def _newest_station_rows(rows: DataFrame) -> DataFrame:
+    """One row per key: values of its latest version, source and load time of its first."""
+    merged = rows.groupBy("station_id", "snapshot_ts_utc").agg(
         F.max_by(_struct([*STATION_VALUES, *VERSION_COLUMNS]), _struct(VERSION_ORDER)).alias("v"),
         F.min_by(
             _struct(["source", "loaded_at_utc", "from_log"]), F.struct(~F.col("from_log"), F.col("loaded_at_utc"))
@@ -148,8 +184,12 @@ def apply_weather_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
         F.col("poll_id").cast("bigint").alias("v_poll"),
         F.col("pos").cast("int").alias("v_pos"),
     )
+    return _newest_weather_rows(t.unionByName(b))
+
+
+def _newest_weather_rows(rows: DataFrame) -> DataFrame:
     cols = [*WEATHER_MEASURES, "loaded_at_utc", *VERSION_COLUMNS]
-    merged = t.unionByName(b).groupBy("ts_utc").agg(F.max_by(_struct(cols), _struct(VERSION_ORDER)).alias("v"))
+    merged = rows.groupBy("ts_utc").agg(F.max_by(_struct(cols), _struct(VERSION_ORDER)).alias("v"))
     return merged.select("ts_utc", *[F.col("v")[c].alias(c) for c in cols])
 
 

@@ -102,7 +102,8 @@ def label_next_problem(occupancy: DataFrame, weather: DataFrame, horizon_hours:
 
     The label ``next_problem`` is 1 when any of the station's observed hours
     in the following ``horizon_hours`` hours is exactly empty or full (a
-    range window per station over its hourly rows).
+    range window per station over its hourly rows).  Where none of those hours
+    was observed, the outcome is unknown and the row is left out.
     """
     r = F.col("occupancy_ratio")
     occ = occupancy.where(r.isNotNull()).select(
@@ -112,7 +113,7 @@ def label_next_problem(occupancy: DataFrame, weather: DataFrame, horizon_hours:
         F.unix_seconds(F.col("date_hour_utc").cast("timestamp")).alias("t"),
     )
     ahead = Window.partitionBy("station_id").orderBy("t").rangeBetween(1, horizon_hours * 3600)
-    labelled = occ.withColumn("next_problem", F.coalesce(F.max("problem").over(ahead), F.lit(0)))
+    labelled = occ.withColumn("next_problem", F.max("problem").over(ahead)).where("next_problem is not null")
     return labelled.join(weather.select("date_hour_utc", "precip_mm"), "date_hour_utc", "left").select(
         "station_id",
         "date_hour_utc",

@@ -116,18 +116,6 @@ def replace_from(target: DataFrame, fresh: DataFrame, column: str, cutoff) -> Da
     return target.where(F.col(column) < lit).unionByName(fresh.select(*target.columns))
 
 
-def refresh_docked(target: DataFrame, log: DataFrame, lookback: timedelta = DOCKED_LOOKBACK) -> DataFrame:
-    """Docked table after one incremental run (as a DataFrame)."""
-    cutoff = hourly_cutoff(target, lookback)
-    return replace_from(target, docked_slice(log, cutoff), "date_hour_utc", cutoff)
-
-
-def refresh_moved(target: DataFrame, log: DataFrame, lookback: timedelta = MOVED_LOOKBACK) -> DataFrame:
-    """Ride-estimate table after one incremental run (as a DataFrame)."""
-    cutoff = hourly_cutoff(target, lookback)
-    return replace_from(target, moved_slice(log, cutoff), "date_hour_utc", cutoff)
-
-
 def daily_cutoff(target: DataFrame | None, lookback: timedelta = DAILY_LOOKBACK):
     """Newest stored date minus the look-back; None (a first run) when empty or absent."""
     if target is None:
@@ -146,76 +134,52 @@ def daily_slice(
     return marts.daily_weather_rides(moved, weather, start)
 
 
-def refresh_daily(
-    target: DataFrame | None,
-    log: DataFrame,
-    weather: DataFrame,
-    as_of: datetime,
-    lookback: timedelta = DAILY_LOOKBACK,
-) -> DataFrame:
-    """Daily rides-and-weather table after one incremental run.
-
-    An absent or empty target is a first run.  Stored days older than the
-    horizon are kept; the horizon applies to what a run recomputes.
-    """
-    cutoff = daily_cutoff(target, lookback)
-    fresh = daily_slice(log, weather, as_of, cutoff)
-    if cutoff is None:
-        return fresh
-    return replace_from(target, fresh, "date", cutoff.date())
-
-
 # --- stored tables --------------------------------------------------------
 
 PART = "part_date"
 
 
-def _partitioned(df: DataFrame, column: str) -> DataFrame:
+def partitioned(df: DataFrame, column: str) -> DataFrame:
+    """Add the date by which stored tables are partitioned."""
     return df.withColumn(PART, F.to_date(F.col(column)))
 
 
-def refresh_stored_hourly(
-    store: TableStore,
-    name: str,
-    fresh_for: Callable[[datetime], DataFrame],
-    lookback: timedelta,
-    batch_id: str = "current",
-) -> int:
-    """One incremental run of a stored hourly table; returns partitions rewritten.
+def refresh_stored_hourly(store: TableStore, name: str, fresh_for: Callable[[datetime], DataFrame], lookback: timedelta) -> None:
+    """One incremental run of a stored hourly table.
 
     ``fresh_for(cutoff)`` recomputes the rows from the cutoff on.  Only the
     date partitions from the cutoff's date on are read and rewritten; rows
-    before the cutoff inside the first of them are kept.  Re-running with no
-    new loads rewrites the same rows.
+    before the cutoff inside the first of them are kept.  The table takes the
+    columns of the recomputed rows: older rows have NULL in new ones.
+    Re-running with no new loads rewrites the same rows.
     """
-    target = store.read(name)
-    cutoff = hourly_cutoff(target, lookback)
-    fresh = _partitioned(fresh_for(cutoff), "date_hour_utc")
+    store.recover(name)
+    cutoff = hourly_cutoff(store.read(name, f"date_hour_utc timestamp_ntz, {PART} date"), lookback)
+    fresh = partitioned(fresh_for(cutoff), "date_hour_utc")
+    store.declare(name, fresh.schema)
 
     def merge(slice_: DataFrame, batch: DataFrame) -> DataFrame:
         return replace_from(slice_, batch, "date_hour_utc", cutoff)
 
-    return store.overwrite_partitions(name, fresh, PART, merge, batch_id, since=cutoff.date())
+    store.overwrite_partitions(name, fresh, PART, merge, since=cutoff.date())
 
 
 def refresh_stored_daily(
-    store: TableStore,
-    name: str,
-    log: DataFrame,
-    weather: DataFrame,
-    as_of: datetime,
-    lookback: timedelta = DAILY_LOOKBACK,
-    batch_id: str = "current",
-) -> int:
-    """One incremental run of the stored daily table; an absent or empty one is built whole."""
-    target = store.read(name) if store.exists(name) else None
-    cutoff = daily_cutoff(target, lookback)
-    fresh = _partitioned(daily_slice(log, weather, as_of, cutoff), "date")
+    store: TableStore, name: str, fresh_for: Callable[[datetime | None], DataFrame], lookback: timedelta = DAILY_LOOKBACK
+) -> None:
+    """One incremental run of a stored daily table; an absent or empty one is built whole.
+
+    ``fresh_for(cutoff)`` recomputes the days from the cutoff on, or all for None.
+    """
+    store.recover(name)
+    cutoff = daily_cutoff(store.read(name, f"date date, {PART} date") if store.exists(name) else None, lookback)
+    fresh = partitioned(fresh_for(cutoff), "date")
+    store.declare(name, fresh.schema)
     if cutoff is None:
         store.write(name, fresh, PART)
-        return -1
+        return
 
     def merge(slice_: DataFrame, batch: DataFrame) -> DataFrame:
         return replace_from(slice_, batch, "date", cutoff.date())
 
-    return store.overwrite_partitions(name, fresh, PART, merge, batch_id, since=cutoff.date())
+    store.overwrite_partitions(name, fresh, PART, merge, since=cutoff.date())

@@ -15,8 +15,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockline.functions.scalars import calculate_percentage
+from dockline.functions.scalars import calculate_percentage, ntz_literal, truncate_to_hour
 from dockline.plans.hourly import horizon_start, since
+from dockline.plans.staging import keyed_station_rows
 
 
 def station_health(status: DataFrame) -> DataFrame:
@@ -81,12 +82,14 @@ def weather_ride_correlation(daily: DataFrame, factors=FACTORS) -> DataFrame:
             F.covar_samp(xs, ys).alias(f"c_{f}"),
             F.stddev_samp(xs).alias(f"sx_{f}"),
             F.stddev_samp(ys).alias(f"sy_{f}"),
+            # A constant can have a tiny deviation by rounding, so its range tells.
+            ((F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))).alias(f"v_{f}"),
         ]
     row = daily.agg(*aggs)
     entries = []
     for f in factors:
-        n, c, sx, sy = (F.col(f"{p}_{f}") for p in ("n", "c", "sx", "sy"))
-        corr = F.when((n >= 2) & (sx > 0) & (sy > 0), c / (sx * sy))
+        n, c, sx, sy, varies = (F.col(f"{p}_{f}") for p in ("n", "c", "sx", "sy", "v"))
+        corr = F.when((n >= 2) & varies, c / (sx * sy))
         entries.append(F.struct(F.lit(f).alias("factor"), n.alias("n_pairs"), corr.alias("correlation")))
     return row.select(F.explode(F.array(*entries)).alias("e")).select(
         "e.factor", F.col("e.n_pairs").cast("bigint").alias("n_pairs"), F.col("e.correlation").cast("double").alias("correlation")
@@ -205,3 +208,53 @@ def weather_forecast_revisions(log: DataFrame) -> DataFrame:
         F.col("f.precip_mm").alias("first_precip_mm"),
         F.col("l.precip_mm").alias("final_precip_mm"),
     )
+
+
+def station_availability_gaps(log: DataFrame, docked: DataFrame, as_of: datetime) -> DataFrame:
+    """Per station and date: hours expected, hours without any reading and hours observed empty.
+
+    A station is expected to report in every hour from its first reading's to
+    the last that had ended by ``as_of``.  Expected hours follow from two
+    bounds per station, so only one row per station and date is made.
+    """
+    hour = truncate_to_hour("snapshot_ts_utc")
+    end = F.date_trunc("hour", ntz_literal(as_of))  # the first hour that had not ended
+    seen = keyed_station_rows(log).where("snapshot_ts_utc is not null")
+    hours = seen.select("station_id", hour.alias("date_hour_utc")).distinct()
+    bounds = hours.groupBy("station_id").agg(F.min("date_hour_utc").alias("first")).where(F.col("first") < end)
+    last_date = F.to_date(end - F.expr("INTERVAL 1 HOUR"))
+    days = bounds.select("station_id", "first", F.explode(F.sequence(F.to_date("first"), last_date)).alias("date"))
+    midnight = F.col("date").cast("timestamp_ntz")
+    low, high = F.greatest("first", midnight), F.least(end, midnight + F.expr("INTERVAL 1 DAY"))
+    expected = days.select("station_id", "date", F.timestamp_diff("HOUR", low, high).alias("hours_expected"))
+    inside = F.col("date_hour_utc") < end
+    observed = hours.where(inside).groupBy("station_id", F.to_date("date_hour_utc").alias("date")).agg(F.count("*").alias("observed"))
+    empty = (
+        docked.where(inside & (F.col("bikes_docked") == 0) & (F.col("capacity") > 0))
+        .groupBy("station_id", F.to_date("date_hour_utc").alias("date"))
+        .agg(F.count("*").alias("empty"))
+    )
+    keys = ["station_id", "date"]
+    return expected.join(observed, keys, "left").join(empty, keys, "left").select(
+        *keys,
+        "hours_expected",
+        (F.col("hours_expected") - F.coalesce("observed", F.lit(0))).alias("hours_missing"),
+        F.coalesce("empty", F.lit(0)).cast("bigint").alias("hours_empty"),
+    )
+
+
+def weather_forecast_error(log: DataFrame) -> DataFrame:
+    """Mean absolute error of forecast temperature and rain by whole hours of lead time.
+
+    An hour's final values are those of its latest load, if that came at or
+    after the hour; its forecasts are all rows loaded before it.
+    """
+    rows = log.where(F.col("ts_utc").isNotNull() & F.col("loaded_at_utc").isNotNull()).distinct()
+    final = rows.groupBy("ts_utc").agg(F.max("loaded_at_utc").alias("last"), F.max_by(F.struct("temp_c", "precip_mm"), "loaded_at_utc").alias("final"))
+    pairs = rows.where(F.col("loaded_at_utc") < F.col("ts_utc")).join(final.where(F.col("last") >= F.col("ts_utc")), "ts_utc")
+    lead = F.floor((F.unix_micros("ts_utc") - F.unix_micros("loaded_at_utc")) / F.lit(3_600_000_000)).cast("int")
+    return pairs.groupBy(lead.alias("lead_hours")).agg(
+        F.count("*").alias("n_forecasts"),
+        F.avg(F.abs(F.col("temp_c") - F.col("final.temp_c"))).alias("temp_mae_c"),
+        F.avg(F.abs(F.col("precip_mm") - F.col("final.precip_mm"))).alias("precip_mae_mm"),
+    )

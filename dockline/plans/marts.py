@@ -131,14 +131,6 @@ def station_names(readings: DataFrame) -> DataFrame:
     )
 
 
-def latest_station_name(readings: DataFrame) -> DataFrame:
-    """Name of each station's latest reading that has a name."""
-    named = readings.where(F.col("name").isNotNull())
-    return latest_per_key(named, ["station_id"], ["snapshot_ts_utc"], ["name"]).withColumnRenamed(
-        "name", "station_name"
-    )
-
-
 def _problem_columns(df: DataFrame) -> DataFrame:
     return df.select(
         "station_name",

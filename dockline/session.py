@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -15,20 +16,25 @@ def use_utc(spark: SparkSession) -> None:
     are all UTC; a session zone elsewhere would shift every bucket.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # An object that repeats a key is valid JSON; its last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
-    Only when neither is set, as in a local test session, a private folder is
-    created and registered as the checkpoint dir.
+    When neither is set, a local session gets a private folder, registered as
+    the checkpoint dir.  On a cluster that is an error: executors would each
+    write to a disk of their own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="dockline-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

@@ -25,7 +25,9 @@ def _get(v: Column | str, path: str, type_name: str) -> Column:
 
 
 def _parsed(payloads: DataFrame, *keep: str) -> DataFrame:
-    return payloads.select(*keep, F.expr("try_parse_json(payload)").alias("v"))
+    # The parser stops after the first value.  Put in brackets, text with anything after it is no JSON or has two elements.
+    elements = _get(F.expr("try_parse_json('[' || payload || ']')"), "$", "array<variant>")
+    return payloads.select(*keep, F.when(F.size(elements) == 1, F.get(elements, F.lit(0))).alias("v"))
 
 
 # --- station feed -------------------------------------------------------

@@ -35,35 +35,3 @@ def station_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed weather responses."""
     return read_table(spark, data_dir, "weather_payloads")
-
-
-def read_jdbc_table(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    schema,
-    partition_column: str,
-    lower_bound: str,
-    upper_bound: str,
-    num_partitions: int,
-    properties: dict | None = None,
-) -> DataFrame:
-    """Read a raw table from a database in ``num_partitions`` parallel range queries.
-
-    ``partition_column`` is a numeric, date or timestamp column (the load
-    time suits the append logs); the bounds only set the stride, rows outside
-    them are still read.  The result is cast to ``schema`` so downstream jobs
-    see the same types as from Parquet.
-    """
-    df = (
-        spark.read.format("jdbc")
-        .option("url", url)
-        .option("dbtable", table)
-        .option("partitionColumn", partition_column)
-        .option("lowerBound", lower_bound)
-        .option("upperBound", upper_bound)
-        .option("numPartitions", num_partitions)
-        .options(**(properties or {}))
-        .load()
-    )
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

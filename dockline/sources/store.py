@@ -1,21 +1,25 @@
 """A folder of Parquet tables that jobs write, merge into and read back.
 
-Tables are partitioned by a date column so a merge rewrites only the dates
-its batch touches.  Parquet has no ``MERGE``, and Spark refuses to overwrite
-a path it is reading, so a merge first writes the merged partitions to a
-staging folder, then overwrites just those partitions of the table from it
-(``partitionOverwriteMode=dynamic``).  The staging output of a batch is kept
-under a caller-chosen id until the overwrite has finished, so re-running the
-same batch after a failure reuses it instead of re-reading half-written
-partitions.  The single-writer assumption applies.
+Tables are partitioned by a date or hour column, so a merge rewrites only the
+partitions that its batch touches.  Parquet has no ``MERGE``, and Spark refuses
+to overwrite a path it is reading, so new contents first go to a staging folder
+of their own and are then swapped in from there.  If a job is interrupted
+between the two steps, the table may be half swapped: the next change to it
+first finishes that swap (``recover``), then does its own work.  The
+single-writer assumption applies.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+WHOLE = "whole"
 
 
 class TableStore:
@@ -27,7 +31,11 @@ class TableStore:
         self.schemas: dict[str, object] = {}
 
     def declare(self, name: str, schema) -> None:
-        """Fix the schema a table is read with (partition column included)."""
+        """Fix the schema a table is read with (partition column included).
+
+        Columns that older files lack read as NULL, columns left out are no
+        longer read, so declaring a new schema changes the table's columns.
+        """
         self.schemas[name] = schema
 
     def path(self, name: str) -> str:
@@ -39,23 +47,12 @@ class TableStore:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs, hpath
 
-    def exists(self, name: str) -> bool:
-        fs, p = self._fs_path(self.path(name))
-        return bool(fs.exists(p))
-
-    def _done(self, path: str) -> bool:
-        fs, p = self._fs_path(f"{path}/_SUCCESS")
+    def _exists(self, path: str) -> bool:
+        fs, p = self._fs_path(path)
         return bool(fs.exists(p))
 
-    def _remove(self, path: str) -> None:
-        """Delete a staging folder this store wrote in the same call.
-
-        A staged result left by an earlier, interrupted attempt is reused
-        and left in place.
-        """
-        fs, p = self._fs_path(path)
-        if fs.exists(p):
-            fs.delete(p, True)
+    def exists(self, name: str) -> bool:
+        return self._exists(self.path(name))
 
     def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Replace the whole table with ``df``."""
@@ -69,29 +66,53 @@ class TableStore:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(self.path(name))
 
-    def replace_partitions(self, name: str, df: DataFrame, partition_col: str, batch_id: str = "current") -> None:
-        """Overwrite the partitions present in ``df`` (staged first, so ``df`` may read the table)."""
-        staging = self.path(f"_staging/{name}/{batch_id}")
-        wrote = not self._done(staging)
-        if wrote:
-            clustered(df, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-        (
-            self.spark.read.schema(df.schema).parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(self.path(name))
-        )
-        if wrote:
-            self._remove(staging)
+    # --- staged changes ------------------------------------------------------
+
+    def _stage(self, name: str, df: DataFrame, partition_col: str | None) -> str:
+        """Write new contents to a fresh folder, with the schema beside them; returns its path."""
+        staging = self.path(f"_staging/{name}/{uuid.uuid4().hex}")
+        schema = self.spark.createDataFrame([(partition_col or WHOLE, df.schema.json())], "kind string, schema string")
+        schema.coalesce(1).write.json(f"{staging}/about")
+        writer = clustered(df, partition_col).write
+        (writer.partitionBy(partition_col) if partition_col else writer).parquet(f"{staging}/rows")
+        return staging
+
+    def _swap(self, name: str, staging: str) -> None:
+        about = self.spark.read.schema("kind string, schema string").json(f"{staging}/about").first()
+        rows = self.spark.read.schema(T.StructType.fromJson(json.loads(about["schema"]))).parquet(f"{staging}/rows")
+        writer = rows.write.mode("overwrite")
+        if about["kind"] != WHOLE:
+            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(about["kind"])
+        writer.parquet(self.path(name))
+
+    def _change(self, name: str, df: DataFrame, partition_col: str | None) -> None:
+        staging = self._stage(name, df, partition_col)
+        self._swap(name, staging)
+        fs, p = self._fs_path(staging)
+        fs.delete(p, True)  # made by this call
+
+    def recover(self, name: str) -> None:
+        """Finish the swap of an interrupted change; what was only half staged is ignored.
+
+        The interrupted call's folder is marked as applied and left in place.
+        """
+        fs, top = self._fs_path(self.path(f"_staging/{name}"))
+        if not fs.exists(top):
+            return
+        for status in fs.listStatus(top):
+            staging = status.getPath().toString()
+            if self._exists(f"{staging}/rows/_SUCCESS") and not self._exists(f"{staging}/_APPLIED"):
+                self._swap(name, staging)
+                fs.create(self._fs_path(f"{staging}/_APPLIED")[1]).close()
+
+    def replace_partitions(self, name: str, df: DataFrame, partition_col: str) -> None:
+        """Overwrite the partitions present in ``df``, which may read the table."""
+        self.recover(name)
+        self._change(name, df, partition_col)
 
     def replace_whole(self, name: str, df: DataFrame) -> None:
-        """Replace a table with ``df`` even when ``df`` reads it: staged first, then swapped in."""
-        staging = self.path(f"_staging/{name}/whole")
-        df.write.mode("overwrite").parquet(staging)
-        self.spark.read.parquet(staging).write.mode("overwrite").parquet(self.path(name))
-        self._remove(staging)
-
+        """Replace a table with ``df``, which may read it."""
+        self._change(name, df, None)
 
     def overwrite_partitions(
         self,
@@ -99,43 +120,26 @@ class TableStore:
         batch: DataFrame,
         partition_col: str,
         merge: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: str = "current",
         since=None,
-    ) -> int:
+    ) -> None:
         """Merge ``batch`` into table ``name`` rewriting only the partitions it touches.
 
         ``merge(target_slice, batch)`` returns the new contents of those
-        partitions, with ``partition_col``.  Touched partitions are those of
-        the batch, plus every stored partition at or after ``since`` when
-        given.  Their list is bounded by the number of dates, so it is
-        collected to pick the partitions to read.  Returns the number of
-        rewritten partitions (-1 when a staged result of an earlier attempt
-        was reused).  The table must exist.
+        partitions, with ``partition_col``.  With ``since``, they are all from
+        there on, and the batch is computed once.  Otherwise they are those of
+        the batch; their list is bounded by the number of dates or hours, so it
+        is collected to pick the partitions to read.  The table must exist.
         """
-        staging = self.path(f"_staging/{name}/{batch_id}")
-        touched = None
-        wrote = not self._done(staging)
-        if wrote:
-            parts = batch.select(partition_col)
-            if since is not None:
-                stored = self.read(name).select(partition_col).where(F.col(partition_col) >= F.lit(since))
-                parts = parts.unionByName(stored)
-            touched = [r[0] for r in parts.distinct().collect()]
+        self.recover(name)
+        stored = F.col(partition_col)
+        if since is None:
+            touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
             if not touched:
-                return 0
-            target = self.read(name).where(F.col(partition_col).isin(touched))
-            merged = merge(target, batch)
-            clustered(merged, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-        staged = self.spark.read.schema(self.read(name).schema).parquet(staging)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(self.path(name))
-        )
-        if wrote:
-            self._remove(staging)
-        return len(touched) if touched is not None else -1
+                return
+            chosen = stored.isin(touched)
+        else:
+            chosen = stored >= F.lit(since)
+        self._change(name, merge(self.read(name).where(chosen), batch), partition_col)
 
 
 def clustered(df: DataFrame, partition_col: str | None) -> DataFrame:

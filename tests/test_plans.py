@@ -1,8 +1,12 @@
 """Plan properties that matter at scale: no Python in the hot path, pushed filters, bounded sides."""
 
+from datetime import datetime
+
 import pytest
 
 from dockline import jobs
+from dockline.plans import incremental, marts, staging
+from dockline.sources import raw
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -39,13 +43,19 @@ def test_trailing_window_filter_reaches_the_scan(spark, small):
 
 
 def test_horizon_marts_prune_the_hourly_scan(spark, small):
-    text = plan_text(jobs.mart_hourly_ride_trend(spark, small))
+    text = plan_text(incremental.moved_since(raw.station_log(spark, small), datetime(2025, 6, 1)))
     assert "GreaterThanOrEqual(snapshot_ts_utc" in text
     assert "LessThan(snapshot_ts_utc" in text
 
 
 def test_daily_weather_is_the_only_broadcast(spark, small):
-    text = plan_text(jobs.mart_daily_weather_rides(spark, small))
+    text = plan_text(
+        marts.mart_daily_weather_rides(
+            incremental.moved_since(raw.station_log(spark, small), datetime(2025, 6, 1)),
+            staging.stg_weather_hourly(raw.weather_log(spark, small)),
+            datetime(2025, 6, 30),
+        )
+    )
     nodes = [line for line in text.splitlines() if line.startswith("(") and "BroadcastExchange" in line]
     assert len(nodes) == 1
 

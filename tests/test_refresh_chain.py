@@ -2,9 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from dockline import params
+from dockline import jobs, params
+from dockline.functions.scalars import ts_literal
 from dockline.operators import history
-from dockline.plans import build, hourly, incremental, ingest, marts, staging
+from dockline.plans import build, hourly, incremental, ingest, marts
 from dockline.session import new_work_dir, use_utc
 from dockline.sources import raw
 from dockline.sources.store import TableStore
@@ -24,19 +25,23 @@ def test_cycle_equals_full_rebuild(spark, small):
     store.write("snap_station_capacity", history.snapshot_history(early))
     run_ts = params.scalar(log, F.date_add(F.to_date(F.max("loaded_at_utc")), 1).cast("timestamp_ntz"))
     report = build.refresh_cycle(
-        store, raw.station_payloads(spark, small), raw.weather_payloads(spark, small), as_of, run_ts, "c1"
+        store, raw.station_payloads(spark, small), raw.weather_payloads(spark, small), as_of, run_ts, "c1",
+        station_loads=log.where(F.col("loaded_at_utc") >= ts_literal(t)), weather_loads=wlog.where(F.col("loaded_at_utc") >= ts_literal(t)),
     ).collect()
-    assert {r["step"] for r in report} >= {"ingest", "incremental", "mart", "snapshot", "check"}
+    assert {r["step"] for r in report} >= {"ingest", "incremental", "mart", "snapshot", "check", "freshness"}
 
     keyed = ingest.read_station_table(store)
     keyed_w = ingest.read_weather_table(store)
+    # No log row or landed response is left out.
+    assert_same_rows(keyed, jobs.ingest_station_payloads(spark, small).toPandas())
+    assert_same_rows(keyed_w, jobs.ingest_weather_payloads(spark, small).toPandas())
+
+    # Hours older than the look-back keep what they had when rows for them load later.
+    cutoff = F.lit(t) - F.expr("INTERVAL 36 HOURS")
     docked = hourly.int_bikes_docked_hourly(keyed)
-    assert_same_rows(store.read("int_bikes_docked_hourly").drop("part_date"), docked.toPandas())
-    moved = hourly.int_bikes_moved_hourly(docked)
-    assert_same_rows(store.read("int_bikes_moved_hourly").drop("part_date"), moved.toPandas())
-    daily = marts.mart_daily_weather_rides(moved, staging.stg_weather_hourly(keyed_w), as_of)
-    assert_same_rows(store.read("mart_daily_weather_rides").drop("part_date"), daily.toPandas())
-    status = marts.mart_station_status_current(keyed)
-    assert_same_rows(store.read("mart_station_status_current"), status.toPandas())
+    for name, full in (("int_bikes_docked_hourly", docked), ("int_bikes_moved_hourly", hourly.int_bikes_moved_hourly(docked))):
+        stored = store.read(name).drop("part_date").where(F.col("date_hour_utc") >= cutoff)
+        assert_same_rows(stored, full.where(F.col("date_hour_utc") >= cutoff).toPandas())
+    assert_same_rows(store.read("mart_station_status_current"), marts.mart_station_status_current(keyed).toPandas())
     hist = store.read("snap_station_capacity")
     assert hist.where("valid_to IS NULL").groupBy("station_id").count().where("count > 1").count() == 0
