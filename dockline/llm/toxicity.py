@@ -212,7 +212,9 @@ def score_toxicity(
     labelled = kept(
         docs.select(id_column, F.coalesce(text_column, F.lit("")).alias("text"))
         .join(F.broadcast(drawn), id_column)
-        .groupBy(F.xxhash64("text").alias("key"))
+        .withColumn("key", F.xxhash64("text"))
+        .repartition(context.defaultParallelism, "key")  # few bytes, but much work for each
+        .groupBy("key")
         .agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
     )
     learned = learn_lexicon(labelled)
@@ -221,6 +223,7 @@ def score_toxicity(
     scored = _featured(docs, lexicons, columns, text_column)
 
     rows = kept(_featured(labelled, lexicons, ["toxic", "key"], "text").withColumn("fold", F.pmod("key", F.lit(4))))
+    rows = rows.coalesce(context.defaultParallelism)  # the trees pass over these small rows many times
     fitting, checking = rows.where("fold > 0"), rows.where("fold = 0")
     kinds = [{row["toxic"] for row in part.select("toxic").distinct().collect()} for part in (fitting, checking)]
     if not all(kind == {0, 1} for kind in kinds):
