@@ -420,7 +420,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixteen declared checks with their failure counts."""
     log, wlog = _logs(spark, data_dir)
-    return checks.quality_report(*_checked_relations(log, wlog))
+    return checks.quality_report(merge.upsert_station_snapshots(log), merge.upsert_weather_hourly(wlog), hourly.int_bikes_docked_hourly(log))
 
 
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:

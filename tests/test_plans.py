@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from dockline import jobs
-from dockline.plans import incremental, marts, staging
+from dockline.plans import checks, incremental, marts, staging
 from dockline.sources import raw
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -63,3 +63,40 @@ def test_daily_weather_is_the_only_broadcast(spark, small):
 def test_station_window_is_partitioned(spark, small):
     text = plan_text(jobs.int_bikes_moved_hourly(spark, small))
     assert "SinglePartition" not in text
+
+
+def test_quality_report_reads_each_relation_once(spark, small):
+    text = plan_text(jobs.quality_report(spark, small))
+    assert len([line for line in text.splitlines() if line.startswith("(") and "Scan parquet" in line]) == 3
+
+
+def test_quality_report_counts_every_failure(spark):
+    """The rows are made up, and broken on purpose."""
+    station = spark.createDataFrame(
+        [("a", None, 1, 2, None), (None, None, None, 2, None)],
+        "station_id string, snapshot_ts_utc timestamp, free_bikes int, empty_slots int, loaded_at_utc timestamp",
+    )
+    weather = spark.createDataFrame([(None, datetime(2024, 1, 1))], "ts_utc timestamp, loaded_at_utc timestamp")
+    hour = datetime(2024, 1, 1)
+    docked = spark.createDataFrame(
+        [("a", hour, -1, 3), ("a", hour, 2, None), ("b", hour, None, -3)],
+        "station_id string, date_hour_utc timestamp_ntz, bikes_docked int, capacity int",
+    )
+    report = checks.quality_report(station, weather, docked)
+    found = {(r["relation"], r["check_name"], r["column_name"]): r["failures"] for r in report.collect()}
+    assert len(found) == 16
+    assert {key: n for key, n in found.items() if n} == {
+        ("raw_station_snapshot", "not_null", "station_id"): 1,
+        ("raw_station_snapshot", "not_null", "snapshot_ts_utc"): 2,
+        ("raw_station_snapshot", "not_null", "loaded_at_utc"): 2,
+        ("raw_weather_hourly", "not_null", "ts_utc"): 1,
+        ("stg_station_snapshot", "not_null", "station_id"): 1,
+        ("stg_station_snapshot", "not_null", "capacity"): 1,
+        ("stg_weather_hourly", "not_null", "date_hour_utc"): 1,
+        ("int_bikes_docked_hourly", "not_null", "bikes_docked"): 1,
+        ("int_bikes_docked_hourly", "not_null", "capacity"): 1,
+        ("int_bikes_docked_hourly", "accepted_range", "bikes_docked"): 1,
+        ("int_bikes_docked_hourly", "accepted_range", "capacity"): 1,
+        ("int_bikes_docked_hourly", "unique_combination", "station_id,date_hour_utc"): 1,
+    }
+    assert all(r["failures"] == 0 for r in checks.quality_report(station.limit(0), weather.limit(0), docked.limit(0)).collect())
