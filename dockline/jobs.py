@@ -9,6 +9,7 @@ work is in ``dockline.plans``, ``dockline.operators`` and
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from dockline.session import new_work_dir, use_utc
 from dockline.sources import payloads, raw
 from dockline.sources.store import TableStore
 
+LOGGER = logging.getLogger(__name__)
+
 
 def _logs(spark: SparkSession, data_dir: str):
     use_utc(spark)
@@ -269,7 +272,8 @@ def ingest_station_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     log, _ = _logs(spark, data_dir)
     store = _store(spark, "ingest-stations")
     ingest.build_station_table(store, log)
-    ingest.ingest_station_batch(store, raw.station_payloads(spark, data_dir), "landed")
+    upserted = ingest.ingest_station_batch(store, raw.station_payloads(spark, data_dir), "landed")
+    LOGGER.info("%d station readings upserted", upserted)
     return ingest.read_station_table(store)
 
 
@@ -278,7 +282,8 @@ def ingest_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     _, wlog = _logs(spark, data_dir)
     store = _store(spark, "ingest-weather")
     ingest.build_weather_table(store, wlog)
-    ingest.ingest_weather_batch(store, raw.weather_payloads(spark, data_dir))
+    upserted = ingest.ingest_weather_batch(store, raw.weather_payloads(spark, data_dir))
+    LOGGER.info("%d weather hours upserted", upserted)
     return ingest.read_weather_table(store)
 
 
@@ -398,17 +403,9 @@ def daily_weather_rides_incremental(
 # --- data quality -------------------------------------------------------
 
 
-def _checked_relations(log: DataFrame, wlog: DataFrame):
-    """The five checked relations; staging is projected from the keyed fold, so the log is deduplicated once."""
-    keyed = merge.upsert_station_snapshots(log)
-    keyed_w = merge.upsert_weather_hourly(wlog)
-    return (
-        keyed,
-        keyed_w,
-        staging.staged_columns(keyed),
-        staging.stg_weather_hourly(wlog),
-        hourly.int_bikes_docked_hourly(log),
-    )
+def _checked_relations(log: DataFrame, wlog: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The relations that the checks read: both keyed raw tables and the hourly docked table."""
+    return merge.upsert_station_snapshots(log), merge.upsert_weather_hourly(wlog), hourly.int_bikes_docked_hourly(log)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,7 +417,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixteen declared checks with their failure counts."""
     log, wlog = _logs(spark, data_dir)
-    return checks.quality_report(merge.upsert_station_snapshots(log), merge.upsert_weather_hourly(wlog), hourly.int_bikes_docked_hourly(log))
+    return checks.quality_report(*_checked_relations(log, wlog))
 
 
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ EPOCH = datetime(1970, 1, 1)
 DOCKED_LOOKBACK = timedelta(hours=48)
 MOVED_LOOKBACK = timedelta(hours=72)
 DAILY_LOOKBACK = timedelta(days=1)
+#: The date by which stored hourly and daily tables are partitioned.
+PART = "part_date"
 
 
 def loaded_before(log: DataFrame, t: datetime) -> DataFrame:
@@ -110,6 +112,20 @@ def moved_slice(log: DataFrame, cutoff: datetime) -> DataFrame:
     return hourly.moved_from_flows(hourly.hourly_flows(deltas))
 
 
+def moved_from_stored(docked: DataFrame, cutoff: datetime) -> DataFrame:
+    """Ride estimates for hours from ``cutoff`` on, from the stored docked table instead of the readings.
+
+    Of the older hours only each station's last one is used, as the seed of
+    its first delta.  Both cuts are also stated on the table's date partitions.
+    """
+    day, hour = F.lit(cutoff.date()), F.col("date_hour_utc")
+    before = docked.where((F.col(PART) <= day) & (hour < ntz_literal(cutoff)))
+    seed = latest_per_key(before, ["station_id"], ["date_hour_utc"], ["date_hour_utc", "bikes_docked"])
+    recent = docked.where((F.col(PART) >= day) & (hour >= ntz_literal(cutoff))).select(*seed.columns)
+    deltas = hourly.station_deltas(seed.unionByName(recent)).where(hour >= ntz_literal(cutoff))
+    return hourly.moved_from_flows(hourly.hourly_flows(deltas))
+
+
 def replace_from(target: DataFrame, fresh: DataFrame, column: str, cutoff) -> DataFrame:
     """Target rows before ``cutoff`` plus the recomputed rows from it on."""
     lit = ntz_literal(cutoff) if isinstance(cutoff, datetime) else F.lit(cutoff)
@@ -124,19 +140,25 @@ def daily_cutoff(target: DataFrame | None, lookback: timedelta = DAILY_LOOKBACK)
     return None if last is None else datetime(last.year, last.month, last.day) - lookback
 
 
-def daily_slice(
-    log: DataFrame, weather: DataFrame, as_of: datetime, cutoff: datetime | None, days: int = 90
-) -> DataFrame:
-    """Daily mart rows from ``cutoff`` (a midnight) on, or all of them for a first run."""
+def daily_start(as_of: datetime, cutoff: datetime | None, days: int = 90) -> datetime:
+    """The first midnight that a daily refresh recomputes: the cutoff, or for a first run the whole horizon's."""
     horizon = marts.first_whole_day(hourly.horizon_start(as_of, days))
-    start = horizon if cutoff is None else max(cutoff, horizon)
-    moved = moved_slice(log, start)
-    return marts.daily_weather_rides(moved, weather, start)
+    return horizon if cutoff is None else max(cutoff, horizon)
 
 
-# --- stored tables --------------------------------------------------------
+def daily_slice(log: DataFrame, weather: DataFrame, as_of: datetime, cutoff: datetime | None) -> DataFrame:
+    """Daily mart rows from ``cutoff`` (a midnight) on, or all of them for a first run."""
+    start = daily_start(as_of, cutoff)
+    return marts.daily_weather_rides(moved_slice(log, start), weather, start)
 
-PART = "part_date"
+
+def daily_from_stored(moved: DataFrame, weather: DataFrame, as_of: datetime, cutoff: datetime | None) -> DataFrame:
+    """As ``daily_slice``, from the stored ride table; only its dates from the start on are read."""
+    start = daily_start(as_of, cutoff)
+    return marts.daily_weather_rides(moved.where(F.col(PART) >= F.lit(start.date())), weather, start)
+
+
+# --- stored tables --------------------------------------------------------
 
 
 def partitioned(df: DataFrame, column: str) -> DataFrame:

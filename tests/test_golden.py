@@ -80,8 +80,7 @@ def test_not_null_capacity_fails_once_per_relation(spark):
     log = golden.station_log(spark)
     wlog = golden.weather_log(spark)
     v = checks.not_null_violations(
-        merge.upsert_station_snapshots(log), merge.upsert_weather_hourly(wlog), staging.stg_station_snapshot(log),
-        staging.stg_weather_hourly(wlog), hourly.int_bikes_docked_hourly(log),
+        merge.upsert_station_snapshots(log), merge.upsert_weather_hourly(wlog), hourly.int_bikes_docked_hourly(log)
     )
     assert rows(v, "relation", "column_name", "station_id") == [
         ("int_bikes_docked_hourly", "capacity", "B"), ("stg_station_snapshot", "capacity", "B")

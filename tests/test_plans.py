@@ -65,8 +65,9 @@ def test_station_window_is_partitioned(spark, small):
     assert "SinglePartition" not in text
 
 
-def test_quality_report_reads_each_relation_once(spark, small):
-    text = plan_text(jobs.quality_report(spark, small))
+@pytest.mark.parametrize("name", ["quality_report", "check_not_null"])
+def test_checks_read_each_relation_once(spark, small, name):
+    text = plan_text(getattr(jobs, name)(spark, small))
     assert len([line for line in text.splitlines() if line.startswith("(") and "Scan parquet" in line]) == 3
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from dockline import jobs, params
 from dockline.functions.scalars import ts_literal
 from dockline.operators import history
-from dockline.plans import build, hourly, incremental, ingest, marts
+from dockline.plans import build, hourly, incremental, ingest, marts, staging
 from dockline.session import new_work_dir, use_utc
 from dockline.sources import raw
 from dockline.sources.store import TableStore
@@ -42,6 +42,17 @@ def test_cycle_equals_full_rebuild(spark, small):
     for name, full in (("int_bikes_docked_hourly", docked), ("int_bikes_moved_hourly", hourly.int_bikes_moved_hourly(docked))):
         stored = store.read(name).drop("part_date").where(F.col("date_hour_utc") >= cutoff)
         assert_same_rows(stored, full.where(F.col("date_hour_utc") >= cutoff).toPandas())
+    day = F.date_add(F.to_date(F.lit(t)), -1)
+    as_built = marts.mart_daily_weather_rides(store.read("int_bikes_moved_hourly"), staging.stg_weather_hourly(keyed_w), as_of)
+    assert_same_rows(store.read("mart_daily_weather_rides").drop("part_date").where(F.col("date") >= day), as_built.where(F.col("date") >= day).toPandas())
     assert_same_rows(store.read("mart_station_status_current"), marts.mart_station_status_current(keyed).toPandas())
     hist = store.read("snap_station_capacity")
     assert hist.where("valid_to IS NULL").groupBy("station_id").count().where("count > 1").count() == 0
+
+
+def test_rides_from_stored_hours_equal_those_from_readings(spark, small):
+    use_utc(spark)
+    log = raw.station_log(spark, small)
+    docked = incremental.partitioned(hourly.int_bikes_docked_hourly(log), "date_hour_utc")
+    cutoff = incremental.floor_hour(params.default_split(log))
+    assert_same_rows(incremental.moved_from_stored(docked, cutoff), incremental.moved_slice(log, cutoff).toPandas())
