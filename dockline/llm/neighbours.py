@@ -2,9 +2,14 @@
 
 Every vector keeps a short list of its nearest known neighbours.  The lists
 begin with the best of a few random-projection cells and are refined by joining
-neighbours of neighbours.  An audit compares a fixed number of vectors with all
-others; until it finds no more than a tolerated share of links missing, the
-lists are refined again from new cells.  A list whose entries are all close
+neighbours of neighbours.  Each also keeps the weakest link it has met, which
+holds tight groups together that are close to each other.
+
+An audit compares a sample of vectors with all others.  Vectors with few and
+with many links are judged apart, so a large group cannot hide that small ones
+are torn.  Until no more than a tolerated share is missing from any of them,
+the lists are refined again from new cells.  Where the sample has few linked
+vectors, new cells must also have stopped finding others.  A list whose entries are all close
 enough is saturated: it may hide further links.  It is enlarged to all vectors
 of its component, which are compared with each other tile by tile.
 """
@@ -26,10 +31,15 @@ LIST_LENGTH = 12
 CELL = 256
 #: Cells are drawn anew this many times at once.
 TREES = 4
-#: Vectors that the audit compares with all others, and the share of their links that must be found.
+#: Vectors that the audit compares with all others at first, and at most if few of them have links.
 AUDITED = 1_000
+MOST_AUDITED = 16_000
+#: Linked vectors from which the audit can tell the recall by itself.
+ENOUGH_LINKED = 500
+#: The share of links that must be found, on average over audited vectors with about as many links.
 LEAST_RECALL = 0.995
-MOST_ROUNDS = 6
+#: A search that still misses more after so many rounds fails.
+MOST_ROUNDS = 16
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -40,13 +50,18 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _best(ids: np.ndarray, near: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each row of a similarity matrix, its best other entries as (a, b, similarity)."""
+def _best(ids: np.ndarray, near: np.ndarray, length: int, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row of a similarity matrix, its best other entries and its weakest link as (a, b, similarity)."""
     np.fill_diagonal(near, -2)
     take = min(length, len(ids) - 1)
     if take < 1:
         return ids[:0], ids[:0], np.empty(0)
     at = np.argpartition(-near, take - 1, axis=1)[:, :take]
+    if take < len(ids) - 1:
+        weakest = np.where(near >= threshold, near, 2).argmin(axis=1)
+        linked = near[np.arange(len(ids)), weakest] >= threshold
+        at = np.column_stack([at, np.where(linked, weakest, at[:, 0])])
+        take += 1
     return np.repeat(ids, take), ids[at].ravel(), np.take_along_axis(near, at, axis=1).ravel()
 
 
@@ -58,22 +73,31 @@ def _links(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Table:
 _SHAPE = "a long, b long, near double"
 
 
-def _cell(cell: pa.Table) -> pa.Table:
-    rows = _matrix(cell.column("vector"))
-    return _links([_best(cell.column("node").to_numpy(), rows @ rows.T, LIST_LENGTH)])
+def _cell(threshold: float) -> Callable:
+    def joined(cell: pa.Table) -> pa.Table:
+        rows = _matrix(cell.column("vector"))
+        return _links([_best(cell.column("node").to_numpy(), rows @ rows.T, LIST_LENGTH, threshold)])
 
+    return joined
 
-def _hubs(cell: pa.Table) -> pa.Table:
+
+def _hubs(threshold: float) -> Callable:
     """Join the neighbourhoods of several hubs; a task sees each of their vectors once."""
-    hubs, nodes = cell.column("hub").to_numpy(), cell.column("node").to_numpy()
-    rows = _matrix(cell.column("vector"))
-    order = np.argsort(hubs, kind="stable")
-    found = []
-    for members in np.split(order, np.flatnonzero(np.diff(hubs[order])) + 1):
-        own = rows[members]
-        found.append(_best(nodes[members], own @ own.T, LIST_LENGTH))
-    table = _links(found).to_pandas().drop_duplicates(["a", "b"]).sort_values("near", ascending=False)
-    return pa.Table.from_pandas(table.groupby("a", sort=False).head(LIST_LENGTH), preserve_index=False)
+
+    def joined(cell: pa.Table) -> pa.Table:
+        hubs, nodes = cell.column("hub").to_numpy(), cell.column("node").to_numpy()
+        rows = _matrix(cell.column("vector"))
+        order = np.argsort(hubs, kind="stable")
+        found = []
+        for members in np.split(order, np.flatnonzero(np.diff(hubs[order])) + 1):
+            own = rows[members]
+            found.append(_best(nodes[members], own @ own.T, LIST_LENGTH, threshold))
+        table = _links(found).to_pandas().drop_duplicates(["a", "b"]).sort_values("near", ascending=False, ignore_index=True)
+        best = table.groupby("a", sort=False).head(LIST_LENGTH).index
+        weakest = table[table["near"] >= threshold].groupby("a", sort=False).tail(1).index
+        return pa.Table.from_pandas(table.loc[best.union(weakest)], preserve_index=False)
+
+    return joined
 
 
 def _projected(seeds: list[int], bits: int) -> Callable:
@@ -95,13 +119,16 @@ def _projected(seeds: list[int], bits: int) -> Callable:
     return rows
 
 
-def _shortest(pairs: DataFrame) -> DataFrame:
-    """Each vector's best neighbours; lists are merged before they are sent, so a hub is no burden."""
+def _shortest(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Each vector's best neighbours and its weakest link; lists are merged before they are sent, so a hub is no burden."""
     near = F.array_distinct(F.flatten(F.collect_list(F.array(F.struct("near", "b")))))
-    return pairs.groupBy("a").agg(F.slice(F.sort_array(near, asc=False), 1, LIST_LENGTH).alias("list")).select("a", F.inline("list")).select("a", "b", "near")
+    best = F.slice(F.sort_array(near, asc=False), 1, LIST_LENGTH)
+    weakest = F.min(F.when(F.col("near") >= threshold, F.struct("near", "b")))
+    lists = pairs.groupBy("a").agg(best.alias("best"), weakest.alias("weakest"))
+    return lists.select("a", F.inline(F.array_distinct(F.concat("best", F.array_compact(F.array("weakest")))))).select("a", "b", "near")
 
 
-def _in_cells(nodes: DataFrame, seeds: list[int]) -> DataFrame:
+def _in_cells(nodes: DataFrame, seeds: list[int], threshold: float) -> DataFrame:
     """Best pairs within random cells; a cell with many vectors is divided at random."""
     parts = nodes.groupBy("part").count().agg(F.max("count")).first()[0] or 1
     bits = max(0, min(40, int(np.ceil(np.log2(parts / CELL))))) if parts > CELL else 0
@@ -109,10 +136,10 @@ def _in_cells(nodes: DataFrame, seeds: list[int]) -> DataFrame:
     sizes = dealt.groupBy("part", "cell").agg(F.ceil(F.count("*") / (2 * CELL)).alias("chunks"))
     chunk = F.pmod(F.xxhash64("node", "cell"), F.col("chunks")).alias("chunk")
     placed = dealt.join(sizes, ["part", "cell"]).select("part", "cell", chunk, "node", "vector")
-    return placed.groupBy("part", "cell", "chunk").applyInArrow(_cell, _SHAPE)
+    return placed.groupBy("part", "cell", "chunk").applyInArrow(_cell(threshold), _SHAPE)
 
 
-def _descended(lists: DataFrame, nodes: DataFrame) -> DataFrame:
+def _descended(lists: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Compare all neighbours, in either direction, of each vector with each other."""
     both = lists.select(F.col("a").alias("hub"), F.col("b").alias("node")).union(lists.select("b", "a")).union(lists.select("a", "a")).distinct()
     degrees = both.groupBy("hub").agg(F.ceil(F.count("*") / CELL).alias("chunks"))
@@ -120,7 +147,7 @@ def _descended(lists: DataFrame, nodes: DataFrame) -> DataFrame:
     spread = both.join(degrees, "hub").select(F.xxhash64("hub", F.pmod(F.xxhash64("node"), F.col("chunks"))).alias("hub"), "node")
     cells = max(1, nodes.count() // CELL)
     rows = spread.join(nodes.select("node", "vector", "part", "size"), "node")
-    return rows.groupBy(F.pmod("hub", F.lit(cells)).alias("cell"), "size").applyInArrow(_hubs, _SHAPE)
+    return rows.groupBy(F.pmod("hub", F.lit(cells)).alias("cell"), "size").applyInArrow(_hubs(threshold), _SHAPE)
 
 
 def _against_all(sample, threshold: float) -> Callable:
@@ -134,13 +161,41 @@ def _against_all(sample, threshold: float) -> Callable:
                 if part in asked:
                     nodes, vectors = asked[part]
                     own = ids[parts == part]
-                    near = vectors @ _matrix(batch.column("vector").filter(pa.array(parts == part))).T
-                    a, b = np.nonzero((near >= threshold) & (nodes[:, None] != own[None, :]))
-                    yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(own[b])], ["a", "b"])
+                    others = _matrix(batch.column("vector").filter(pa.array(parts == part))).T
+                    for at in range(0, len(nodes), AUDITED):
+                        some = nodes[at : at + AUDITED]
+                        a, b = np.nonzero((vectors[at : at + AUDITED] @ others >= threshold) & (some[:, None] != own[None, :]))
+                        yield pa.RecordBatch.from_arrays([pa.array(some[a]), pa.array(own[b])], ["a", "b"])
 
     return rows
 
 
+def _audit(nodes: DataFrame, threshold: float) -> tuple[DataFrame, bool]:
+    """All links (a, b) of a sample of vectors, and whether enough of them have any to tell the recall."""
+    size = AUDITED
+    while True:
+        sample = nodes.orderBy(F.xxhash64("node"), "node").limit(size).select("part", "node", "vector").toArrow()
+        asked, parts = {}, sample.column("part").to_numpy()
+        for part in np.unique(parts):
+            own = sample.filter(pa.array(parts == part))
+            asked[part] = (own.column("node").to_numpy(), _matrix(own.column("vector")))
+        truth = kept(nodes.mapInArrow(_against_all(nodes.sparkSession.sparkContext.broadcast(asked), threshold), "a long, b long"))
+        if len(parts) < size:
+            return truth, True
+        enough = truth.select("a").distinct().count() >= ENOUGH_LINKED
+        if enough or size >= MOST_AUDITED:
+            return truth, enough
+        size *= 4
+
+
+def _recall(truth: DataFrame, groups: DataFrame) -> float:
+    """The share of an audited vector's links that lie within its group: the mean over vectors with about as many links, where it is least."""
+    a, b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
+    own = truth.join(a, "a", "left").join(b, "b", "left").groupBy("a").agg(F.count("*").alias("links"), F.count_if(F.col("of_a") == F.col("of_b")).alias("found"))
+    alike = own.groupBy(F.floor(F.log2("links"))).agg(F.avg(F.col("found") / F.col("links")).alias("recall"))
+    return alike.agg(F.coalesce(F.min("recall"), F.lit(1.0))).first()[0]
+
+
 def _tile(threshold: float) -> Callable:
     """Count links between two blocks of one component, or within one."""
 
@@ -178,24 +233,21 @@ def link_near_vectors(
     nodes = kept(nodes.agg(F.min("vec_id").alias("node"), F.first("vector").alias("vector"), F.count("*").alias("copies")))
     nodes = nodes.withColumn("part", F.xxhash64("part", "size"))
 
-    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(AUDITED).select("part", "node", "vector").toArrow()
-    asked, parts = {}, sample.column("part").to_numpy()
-    for part in np.unique(parts):
-        own = sample.filter(pa.array(parts == part))
-        asked[part] = (own.column("node").to_numpy(), _matrix(own.column("vector")))
-    truth = kept(nodes.mapInArrow(_against_all(vectors.sparkSession.sparkContext.broadcast(asked), threshold), "a long, b long"))
-    expected = truth.count()
-
-    lists, groups = None, None
+    truth, telling = _audit(nodes, threshold)
+    lists, linked = None, None
     for turn in range(MOST_ROUNDS):
-        found = _in_cells(nodes, [turn * TREES + i for i in range(TREES)])
-        lists = kept(_shortest(found if lists is None else found.union(lists)))
-        lists = kept(_shortest(lists.union(_descended(lists, nodes))))
+        found = _in_cells(nodes, [turn * TREES + i for i in range(TREES)], threshold)
+        lists = kept(_shortest(found if lists is None else found.union(lists), threshold))
+        lists = kept(_shortest(lists.union(_descended(lists, nodes, threshold)), threshold))
         links = lists.where(F.col("near") >= threshold).select("a", "b")
         groups = kept(components(links))
-        a, b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
-        if truth.join(a, "a").join(b, "b").where("of_a = of_b").count() >= LEAST_RECALL * expected:
+        before, linked = linked, groups.count()
+        settled = telling or (before is not None and before >= LEAST_RECALL * linked)
+        recall = _recall(truth, groups)
+        if settled and recall >= LEAST_RECALL:
             break
+    else:
+        raise RuntimeError(f"links are still missing after {MOST_ROUNDS} rounds: recall {recall:.4f}, {linked - before} vectors linked by the last round")
 
     full = lists.groupBy("a").agg(F.count_if(F.col("near") >= threshold).alias("close")).where(F.col("close") >= LIST_LENGTH)
     enlarged = kept(full.join(groups, full.a == groups.node).select("component").distinct())

@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from dockline.llm import neighbours
 from dockline.llm.components import components
 from dockline.llm.decontamination import find_test_items, without_test_items
 from dockline.llm.licences import find_licences, licence_summary
@@ -100,3 +101,22 @@ def test_vectors_link_like_all_pairs(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {
         r[0]: (links.get(r[0], 0), want.get(r[0], r[0]), want.get(r[0], r[0]) == r[0]) for r in rows
     }
+
+
+def test_small_groups_of_vectors_are_found_beside_a_large_one(spark, monkeypatch):
+    # Small cells, drawn once a round, miss many links at first, as larger tables do.
+    monkeypatch.setattr(neighbours, "CELL", 16)
+    monkeypatch.setattr(neighbours, "TREES", 1)
+    rng = np.random.default_rng(3)
+
+    def near(centre):
+        step = rng.standard_normal(32)
+        step -= step @ centre * centre / (centre @ centre)
+        return centre + 0.19 * np.linalg.norm(centre) * step / np.linalg.norm(step)
+
+    pairs = [row for centre in rng.standard_normal((1000, 32)) for row in (centre, near(centre))]
+    large = rng.standard_normal(32) + rng.standard_normal((1000, 32)) * 0.02
+    rows = [(i, row.tolist(), 1) for i, row in enumerate([*pairs, *large])]
+    got = {r.vec_id: r.component_id for r in link_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert sum(got[i + 1] == i for i in range(0, 2000, 2)) >= 990
+    assert {got[i] for i in range(2000, 3000)} == {2000}
