@@ -9,9 +9,11 @@ An audit compares a sample of vectors with all others.  Vectors with few and
 with many links are judged apart, so a large group cannot hide that small ones
 are torn.  Until no more than a tolerated share is missing from any of them,
 the lists are refined again from new cells.  Where the sample has few linked
-vectors, new cells must also have stopped finding others.  A list whose entries are all close
-enough is saturated: it may hide further links.  It is enlarged to all vectors
-of its component, which are compared with each other tile by tile.
+vectors, new cells must also have stopped finding others.
+
+The lists only tell which vectors belong together.  Links are then counted by
+comparing all vectors of a component with each other, tile by tile; small
+components share a tile.
 """
 
 from __future__ import annotations
@@ -197,12 +199,13 @@ def _recall(truth: DataFrame, groups: DataFrame) -> float:
 
 
 def _tile(threshold: float) -> Callable:
-    """Count links between two blocks of one component, or within one."""
+    """Count links between two blocks of one component, or within each component of one block."""
 
     def count(tile: pa.Table) -> pa.Table:
         block, weight = tile.column("block").to_numpy(), tile.column("copies").to_numpy()
         nodes, rows = tile.column("node").to_numpy(), _matrix(tile.column("vector"))
-        linked = rows @ rows.T >= threshold
+        component = tile.column("component").to_numpy()
+        linked = (rows @ rows.T >= threshold) & (component[:, None] == component[None, :])
         np.fill_diagonal(linked, False)
         low, high = tile.column("low")[0].as_py(), tile.column("high")[0].as_py()
         if low != high:
@@ -212,6 +215,24 @@ def _tile(threshold: float) -> Callable:
     return count
 
 
+def _link_counts(groups: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """How many rows each vector of a component is linked with directly: (node, links)."""
+    sizes = kept(groups.groupBy("component").agg(F.count("*").alias("members")))
+    small = F.col("members") <= 2 * CELL
+    packs = (sizes.where(small).agg(F.sum("members")).first()[0] or 0) // CELL + 1
+    members = groups.join(sizes, "component").join(nodes.select("node", "vector", "copies", "size"), "node")
+    tiles = (
+        members.withColumn("blocks", F.ceil(F.col("members") / (2 * CELL)).cast("int"))
+        # Components of one block are packed together; a larger one has its tiles for itself.
+        .withColumn("pack", F.when(small, F.pmod(F.xxhash64("component"), F.lit(packs))).otherwise(F.col("component")))
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("component", "node", "vector", "copies", "size", small.alias("small"), "pack", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+    counts = tiles.groupBy("small", "pack", "size", "low", "high").applyInArrow(_tile(threshold), "node long, links long")
+    return counts.groupBy("node").agg(F.sum("links").alias("links"))
+
+
 def link_near_vectors(
     vectors: DataFrame, threshold: float = 0.98, id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label"
 ) -> DataFrame:
@@ -249,21 +270,7 @@ def link_near_vectors(
     else:
         raise RuntimeError(f"links are still missing after {MOST_ROUNDS} rounds: recall {recall:.4f}, {linked - before} vectors linked by the last round")
 
-    full = lists.groupBy("a").agg(F.count_if(F.col("near") >= threshold).alias("close")).where(F.col("close") >= LIST_LENGTH)
-    enlarged = kept(full.join(groups, full.a == groups.node).select("component").distinct())
-    members = groups.join(enlarged, "component").join(nodes.select("node", "vector", "copies"), "node")
-    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / (2 * CELL)).cast("int").alias("blocks"))
-    tiles = (
-        members.join(blocks, "component")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("component", "node", "vector", "copies", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    )
-    dense = tiles.groupBy("component", "low", "high").applyInArrow(_tile(threshold), "node long, links long")
-    both = links.union(links.select("b", "a")).distinct().join(groups.withColumnRenamed("node", "a"), "a").join(enlarged, "component", "left_anti")
-    sparse = both.join(nodes.select(F.col("node").alias("b"), "copies"), "b").select(F.col("a").alias("node"), F.col("copies").alias("links"))
-    counts = dense.union(sparse).groupBy("node").agg(F.sum("links").alias("links"))
-
+    counts = _link_counts(groups, nodes, threshold)
     named = nodes.select("node", "same", "copies").join(counts, "node", "left").join(groups, "node", "left")
     named = named.select("same", F.lit(True).alias("usable"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
     result = rows.select("vec_id", "same", "usable").join(named, ["same", "usable"], "left")

@@ -120,3 +120,16 @@ def test_small_groups_of_vectors_are_found_beside_a_large_one(spark, monkeypatch
     got = {r.vec_id: r.component_id for r in link_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
     assert sum(got[i + 1] == i for i in range(0, 2000, 2)) >= 990
     assert {got[i] for i in range(2000, 3000)} == {2000}
+
+
+def test_links_within_a_component_are_counted_whole(spark, monkeypatch):
+    # With cells this small, lists join the vectors of a group but lack many of its direct links.
+    monkeypatch.setattr(neighbours, "CELL", 4)
+    monkeypatch.setattr(neighbours, "TREES", 1)
+    rng = np.random.default_rng(4)
+    rows = np.repeat(rng.standard_normal((60, 16)), 10, axis=0)
+    rows += rng.standard_normal(rows.shape) * 0.09
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    want = (units @ units.T >= 0.98).sum(axis=1) - 1
+    frame = spark.createDataFrame([(i, row.tolist(), 1) for i, row in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    assert {r.vec_id: r.n_links for r in link_near_vectors(frame).collect()} == dict(enumerate(want))
