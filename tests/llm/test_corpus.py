@@ -103,3 +103,17 @@ def test_secrets_are_told_from_other_long_tokens(spark):
     got = find_secrets(spark.createDataFrame(texts, "doc_id long, text string, source string"), judge).collect()
     assert {r.doc_id: r.secret for r in got} == {i: i % 2 == 1 for i in range(40)}
     assert all(len(r.shown) < 15 for r in got)
+
+
+def test_known_words_in_a_senseless_order_are_surprising(spark):
+    rng = random.Random(8)
+    sentences = [" ".join(rng.choices(WORDS, k=12)) for _ in range(40)]
+    good = [(i, "en", " ".join(rng.choices(sentences, k=8))) for i in range(300)]
+    mixed = [(1000 + i, "en", " ".join(rng.sample(good[i][2].split(), 96))) for i in range(30)]
+    # The only trusted documents of a language; each must count for its threshold.
+    rare = [(2000 + i, "xx", " ".join(rng.choices(sentences, k=8))) for i in range(3)]
+    docs = spark.createDataFrame([*good, *mixed, *rare], "doc_id long, lang string, text string")
+    got = {r.doc_id: r for r in judge_quality(docs, docs.where("doc_id < 200 or doc_id >= 2000").select("doc_id")).collect()}
+    assert not any(got[i].keep for i, *_ in mixed)
+    assert sum(got[i].keep for i, *_ in good) >= 290
+    assert all(got[i].keep for i, *_ in rare) and got[2000].threshold != got[0].threshold
