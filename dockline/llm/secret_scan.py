@@ -1,6 +1,7 @@
 """Find secrets in whole texts, with a random forest that removes false positives.
 
-A pattern proposes every long token that mixes letters and digits.  The forest
+Patterns propose every long token that mixes letters and digits, every value that
+is assigned to the name of a credential, and every password in a URL.  The forest
 then judges each by its length, its changes between kinds of characters, how
 much of it is made of ordinary words, and what stands around it: the path of
 the text and the neighbouring words.  Everything runs as built-in expressions.
@@ -21,6 +22,11 @@ from dockline.llm.tables import kept
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}"
 #: Words that name a credential.
 NAMING = "password|passwd|pwd|secret|token|credential|bearer|auth|api_?key|access_?key|private_?key|key"
+#: A value assigned to a name of a credential.  MARK stands before the word in question, and the value must begin after it.
+MARK = "\x01"
+ASSIGNED = rf"""(?i)(?:{NAMING})[\w.-]*["'\])]*[\s\x01]*(?::=|=>|==?|:)[\s\x01]*["'(]*([^\s\x01"'&]*[^\s\x01"'&,;])(?!.*\x01)"""
+#: The password of a URL.
+IN_URL = r"://[^\s/:@]*:([^\s/]+)@"
 #: Words that name other long tokens, or say that one is not real.
 HARMLESS = "commit|sha1|sha256|md5|digest|checksum|hash|uuid|guid|revision|build|version|example|sample|dummy|placeholder|test|order|invoice|phone|card"
 #: Words of which ordinary identifiers and paths are made.
@@ -36,22 +42,28 @@ ORDINARY = (
 )
 #: Labelled findings that the forest is fitted on at most, drawn by a hash of their text.
 MAX_FINDINGS = 20_000
-FEATURES = ["length", "changes", "digits", "upper", "hex", "signs", "ordinary", "path_harmless", "named", "named_before", "harmless", "assigned"]
+FEATURES = ["length", "changes", "digits", "upper", "hex", "signs", "ordinary", "path_harmless", "named", "named_before", "harmless", "assigned", "in_url"]
 
 
 def candidates(docs: DataFrame, columns: list[str], text_column: str, path_column: str | None) -> DataFrame:
     """One row per proposed token: ``columns``, ``word`` (its place among the text's words), ``token`` and the forest's features."""
     path = F.coalesce(F.col(path_column).cast("string"), F.lit("")) if path_column else F.lit("")
     words = (
-        docs.where(F.col(text_column).rlike(CANDIDATE))
+        docs.where(F.col(text_column).rlike(CANDIDATE) | F.col(text_column).rlike(rf"(?i)(?:{NAMING})[^\s=:]*\s*[=:]") | F.col(text_column).rlike(IN_URL))
         .select(*(F.col(c).alias(f"in_{c}") for c in columns), path.alias("path"), F.split(text_column, r"\s+").alias("words"))
         .select("*", F.posexplode("words").alias("word", "own"))
-        .where(F.col("own").rlike(CANDIDATE))
     )
 
     def at(shift: int) -> Column:
         return F.coalesce(F.get("words", F.col("word") + shift), F.lit(""))
 
+    marked = F.concat(at(-2), F.lit(" "), at(-1), F.lit(f" {MARK}"), "own")
+    none = F.array().cast("array<string>")
+    values = F.when(marked.rlike("[=:]"), F.array_union(F.regexp_extract_all(marked, F.lit(ASSIGNED), F.lit(1)), F.regexp_extract_all("own", F.lit(IN_URL), F.lit(1)))).otherwise(none)
+    long = F.when(F.col("own").rlike(CANDIDATE), F.regexp_extract_all("own", F.lit(CANDIDATE), F.lit(0))).otherwise(none)
+    words = words.withColumn("values", values).withColumn("long", long).where("size(values) + size(long) > 0")
+    # A long token within a value is part of the same secret.
+    apart = F.filter("long", lambda token: ~F.exists("values", lambda value: F.contains(value, token)))
     around = words.select(
         *(F.col(f"in_{c}") for c in columns),
         "word",
@@ -59,7 +71,7 @@ def candidates(docs: DataFrame, columns: list[str], text_column: str, path_colum
         "own",
         F.concat_ws(" ", at(-2), at(-1)).alias("before"),
         at(1).alias("after"),
-        F.explode(F.regexp_extract_all("own", F.lit(CANDIDATE), F.lit(0))).alias("token"),
+        F.explode(F.concat("values", apart)).alias("token"),
     )
     token, size = F.col("token"), F.length("token")
 
@@ -87,6 +99,7 @@ def candidates(docs: DataFrame, columns: list[str], text_column: str, path_colum
         has(F.col("before"), NAMING).alias("named_before"),
         has(F.concat_ws(" ", "before", prefix, "after"), HARMLESS).alias("harmless"),
         has(F.concat_ws(" ", "before", prefix), "[=:]").alias("assigned"),
+        has(prefix, "://[^/]*:$").alias("in_url"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dockline.llm.mixing import mix_sources
 from dockline.llm.perplexity import judge_quality
-from dockline.llm.secret_scan import find_secrets, fit_filter
+from dockline.llm.secret_scan import candidates, find_secrets, fit_filter
 from dockline.llm.sharding import shuffle_into_shards
 from dockline.llm.toxicity import score_toxicity
 from dockline.llm.warc import archive_summary, read_archive, write_archive
@@ -117,3 +117,11 @@ def test_known_words_in_a_senseless_order_are_surprising(spark):
     assert not any(got[i].keep for i, *_ in mixed)
     assert sum(got[i].keep for i, *_ in good) >= 290
     assert all(got[i].keep for i, *_ in rare) and got[2000].threshold != got[0].threshold
+
+
+def test_assigned_values_and_passwords_in_urls_are_candidates(spark):
+    # All credentials here are made up for the test.
+    texts = ["password = hunter2!", "api_key=QWERTYUIOPASDFGHJKLZ", "postgres://admin:s3cr3t@db/prod", 'the secret: "abc"; then', "no password here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(r.in_doc_id, r.word, r.token) for r in candidates(docs, ["doc_id"], "text", None).collect()]
+    assert sorted(got) == [(0, 2, "hunter2!"), (1, 0, "QWERTYUIOPASDFGHJKLZ"), (2, 0, "s3cr3t"), (3, 2, "abc")]
