@@ -1,16 +1,15 @@
-"""Documents whose sets of word n-grams overlap almost entirely, found as a blocked sparse matrix product.
+"""Documents whose sets of word n-grams overlap almost entirely, found by their rare n-grams and compared by whole sets.
 
-Rows of the matrix are distinct n-gram sets, columns are n-grams.  The product
-of the matrix with its transpose holds every pair's overlap; only entries that
-can reach the similarity are ever computed:
+Rows are distinct n-gram sets, columns are n-grams.  Only pairs of rows that can
+reach the similarity are compared:
 
 * Columns are ordered rare first and cut for each row into a head and a tail
   block.  The head is just long enough that two similar rows must meet in it.
-* The head block is multiplied first.  Pairs whose sizes and first common
-  column rule the similarity out are discarded; for the rest the tail block
-  completes the overlap.
+* Rows that meet in a head are candidates.  Pairs whose sizes and first common
+  column rule the similarity out are discarded; for the rest the two whole sets
+  are intersected.
 * Of the rows that meet in one column, first only the smallest row is
-  multiplied with the others.  Then only rows that are still in different
+  compared with the others.  Then only rows that are still in different
   groups are, so a large group of near copies costs about its size.
 
 Equal sets are one row, however many documents have them.
