@@ -13,6 +13,7 @@ would lead back to its start.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -153,10 +154,10 @@ class Scanner:
                         matches.setdefault(number, []).append((at - before[1], end - before[1], before[1]))
                 found += [(at - self.sizes[n] + 1, n) for n in self.endings[state] if self.sizes[n] <= length]
                 before = (state, length)
-        return found, [self._chain(number, own) for number, own in matches.items() if number >= self.phrases]
+        return found, [chain for number, own in matches.items() if number >= self.phrases for chain in self._chains(number, own)]
 
-    def _chain(self, number: int, matches: list[tuple[int, int, int]]) -> tuple[int, int, int, float]:
-        """The chain of matches, in order in text and notice, that covers most of the notice."""
+    def _chains(self, number: int, matches: list[tuple[int, int, int]]) -> list[tuple[int, int, int, float]]:
+        """Chains of matches, in order in text and notice, that cover enough of the notice; of those that overlap, the one that covers most."""
         best: list[tuple[int, int, int, int]] = []  # covered, first word, end in text, end in notice
         for start, place, length in matches:
             chain = (length, start, start + length, place + length)
@@ -165,8 +166,14 @@ class Scanner:
                 if new > 0 and start - text_end <= LARGEST_GAP and place - notice_end <= LARGEST_GAP and covered + new > chain[0]:
                     chain = (covered + new, first, start + length, place + length)
             best.append(chain)
-        covered, first, end, _ = max(best, key=lambda chain: (chain[0], -chain[1]))
-        return first, end - 1, number, covered / self.sizes[number]
+        chosen: list[tuple[int, int, int]] = []  # first word, end in text, covered
+        for covered, first, end, _ in sorted(best, key=lambda chain: (-chain[0], chain[1])):
+            if covered < COVERED * self.sizes[number]:
+                break
+            at = bisect(chosen, (first, end, covered))
+            if (at == 0 or chosen[at - 1][1] <= first) and (at == len(chosen) or end <= chosen[at][0]):
+                chosen.insert(at, (first, end, covered))
+        return [(first, end - 1, number, covered / self.sizes[number]) for first, end, covered in chosen]
 
 
 def _scanned(scanner) -> Callable:
@@ -184,7 +191,7 @@ def _scanned(scanner) -> Callable:
                     out["n_words"].append(int(count))
                     out["phrases"].append([{"label": licences.labels[n], "word": at} for at, n in places])
                     out["notices"].append(
-                        [{"label": licences.labels[n], "first_word": a, "last_word": b, "covered": c} for a, b, n, c in chains if c >= COVERED]
+                        [{"label": licences.labels[n], "first_word": a, "last_word": b, "covered": c} for a, b, n, c in chains]
                     )
             phrase = pa.struct([("label", pa.string()), ("word", pa.int64())])
             notice = pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("covered", pa.float64())])
@@ -207,7 +214,7 @@ def find_licences(
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``phrases`` (label
     and first word of every place) and ``notices`` (label, first and last word,
-    covered share).  Phrases must have two or more words.  Case and
+    covered share of every place).  Phrases must have two or more words.  Case and
     punctuation do not count; words count from 0.  Missing and empty texts have
     no words.  Repeated rows and rows without an id are scanned like all others.
     """

@@ -8,6 +8,7 @@ import pytest
 from dockline.llm import neighbours
 from dockline.llm.components import components
 from dockline.llm.decontamination import find_test_items, without_test_items
+from dockline.llm.licence_texts import NOTICES
 from dockline.llm.licences import find_licences, licence_summary
 from dockline.llm.neighbours import link_near_vectors
 from dockline.llm.ngram_join import near_duplicate_groups
@@ -133,3 +134,12 @@ def test_links_within_a_component_are_counted_whole(spark, monkeypatch):
     want = (units @ units.T >= 0.98).sum(axis=1) - 1
     frame = spark.createDataFrame([(i, row.tolist(), 1) for i, row in enumerate(rows)], "vec_id long, embedding array<double>, label int")
     assert {r.vec_id: r.n_links for r in link_near_vectors(frame).collect()} == dict(enumerate(want))
+
+
+def test_every_copy_of_a_notice_is_found(spark):
+    label, notice = NOTICES[0]
+    text = f" {'other words ' * 20}".join([notice] * 3)
+    (row,) = find_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    size = len(_words(notice))
+    places = [(n.first_word, n.last_word) for n in row.notices if n.label == label]
+    assert places == [(i * (size + 40), i * (size + 40) + size - 1) for i in range(3)]
