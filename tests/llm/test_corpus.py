@@ -107,7 +107,8 @@ def test_secrets_are_told_from_other_long_tokens(spark):
 
 def test_known_words_in_a_senseless_order_are_surprising(spark):
     rng = random.Random(8)
-    sentences = [" ".join(rng.choices(WORDS, k=12)) for _ in range(40)]
+    # All words begin and end alike, so that only whole words before a word tell which one follows.
+    sentences = [" ".join(f"inter{word}ation" for word in rng.choices(WORDS, k=12)) for _ in range(40)]
     good = [(i, "en", " ".join(rng.choices(sentences, k=8))) for i in range(300)]
     mixed = [(1000 + i, "en", " ".join(rng.sample(good[i][2].split(), 96))) for i in range(30)]
     # The only trusted documents of a language; each must count for its threshold.
