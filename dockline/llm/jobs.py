@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.llm.decontamination import find_test_items
+from dockline.llm.infill import original_text, to_infill
 from dockline.llm.licences import find_licences, licence_summary
 from dockline.llm.mixing import mix_sources
 from dockline.llm.neighbours import link_near_vectors
 from dockline.llm.ngram_join import near_duplicate_groups
 from dockline.llm.perplexity import judge_quality
+from dockline.llm.prefix_trie import build_trie, end_digests
 from dockline.llm.sharding import shuffle_into_shards
+from dockline.llm.subwords import decode, encode
 from dockline.llm.tables import table
 from dockline.llm.toxicity import score_toxicity
 from dockline.llm.warc import archive_summary, read_archive, write_archive
@@ -70,3 +75,49 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link embeddings of equal label whose cosine is at least 0.98."""
     return link_near_vectors(table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Encode every document with a vocabulary file and decode it again; count and fingerprint both.
+
+    Without a file, it is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        content = file.read()
+    tokens = decode(encode(table(spark, data_dir, "documents").select("doc_id", "text"), content), content)
+    return tokens.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange every document for filling in its middle, restore it, and fingerprint both."""
+    made = to_infill(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id",
+        F.col("infill_units").alias("n"),
+        F.col("infill_form").alias("form"),
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("infill", 256).alias("output_sha256"),
+        F.sha2(original_text(F.col("infill"), F.col("infill_form")), 256).alias("restored_sha256"),
+    )
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The tree of all beginnings that conversations share, with a fingerprint of the conversations that end at each node."""
+    trie = build_trie(turns, conversations)
+    nodes = trie.nodes.join(end_digests(trie.ends), "node", "left")
+    return nodes.select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
