@@ -9,6 +9,7 @@ end, a word's chain of last tokens is its encoding.
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 from array import array
@@ -19,16 +20,19 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Text whose new words are encoded together.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Pieces of text whose encodings a task remembers; beyond it, it starts anew, which costs time only.
-REMEMBERED = 1 << 18
-#: Pairs of tokens of which a task remembers whether they fit together.
-PAIRS = 1 << 19
+REMEMBERED = 1 << 19
+#: Pairs of tokens, and ends of paths, of which a task remembers what it found out.
+PAIRS = 1 << 18
+#: Letters and signs that no normalisation changes, apart from case.
+LATIN = "".join(filter(str.isprintable, map(chr, range(0x21, 0x100))))
 
 
 class Vocabulary:
@@ -49,16 +53,23 @@ class Vocabulary:
         self.sizes = {token: len(token.removesuffix(self.word_end) if self.word_end else token) for token in self.ids}
         #: What a token begins with, whole tokens included.
         self.starts = {token[:end] for token, size in self.sizes.items() for end in range(size + 1)}
+        steps = [*settings["normalizer"]["normalizers"], *settings["pre_tokenizer"]["pretokenizers"]]
+        if [step["type"] for step in steps] != ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]:
+            raise ValueError("only vocabularies for lower-case text that is split by a pattern are supported")
+        self.pattern = regex.compile(steps[3]["pattern"]["Regex"])
         rules = Tokenizer.from_str(text)
         self.normalizer, self.splitter = rules.normalizer, rules.pre_tokenizer
+        self.letters = str.maketrans({letter: self.splitter.pre_tokenize_str(letter)[0][0] for letter in LATIN})
         self.added = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        self.tokens = {i: token for token, i in [*self.ids.items(), *self.added.items()]}
         self._added = re.compile("|".join(["(?!)", *(re.escape(t) for t in sorted(self.added, key=len, reverse=True))]))
-        self.fits = lru_cache(maxsize=PAIRS)(self._fits)
+        self.fits, self.ending = lru_cache(maxsize=PAIRS)(self._fits), lru_cache(maxsize=PAIRS)(self._ending)
 
     def words(self, piece: str) -> list[str | bytes]:
         """The words of a piece of text, in the tokens' alphabet; a token that is spelled out comes as its id."""
         if not self._added.search(piece):
+            if piece.isprintable() and max(piece) <= LATIN[-1]:  # most pieces; the same by a shorter way
+                words = self.pattern.findall(piece.lower())
+                return words if piece.isascii() else [word.translate(self.letters) for word in words]
             return [word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(piece))]
         words, at = [], 0
         for found in [*self._added.finditer(piece), None]:
@@ -100,21 +111,25 @@ class Vocabulary:
             for letter in word[:-1]:
                 node = node.setdefault(letter, {})
             node[word[-1] + self.word_end, word] = None
-        found, last = {}, []
-        # For each open node: its depth, the end of its path with which a token begins, its letter, and what is below.
+        found, last, fits, ending = {}, [], self.fits, self.ending
+        # For each open node: its depth, the end of the path above it with which a token begins, its letter, and what is below.
         open_nodes = [(0, "", letter, below) for letter, below in trie.items()]
         while open_nodes:
             depth, tail, letter, below = open_nodes.pop()
+            word = None
+            if below is None:
+                letter, word = letter
             del last[depth:]
-            if below is not None:
-                tail += letter
-                while tail not in self.starts:
-                    tail = tail[1:]
-                last.append(self._last(tail, depth, last))
-                open_nodes += [(depth + 1, tail, next_letter, node) for next_letter, node in below.items()]
+            tail, tokens = ending(tail + letter)
+            for token, size in tokens:
+                if size > depth or fits(last[depth - size], token):
+                    last.append(token)
+                    break
+            if word is None:
+                depth += 1
+                for letter in below:
+                    open_nodes.append((depth, tail, letter, below[letter]))
             else:
-                letter, word = letter
-                last.append(self._last(tail + letter, depth, last))
                 ids, at = [], depth
                 while at >= 0:
                     ids.append(self.ids[last[at]])
@@ -122,14 +137,10 @@ class Vocabulary:
                 found[word] = array("i", ids[::-1]).tobytes()
         return found
 
-    def _last(self, tail: str, depth: int, last: list[str]) -> str:
-        """The last token in the encoding of a path, given its end and the last tokens of all shorter paths."""
-        for start in range(len(tail)):
-            token = tail[start:]
-            size = self.sizes.get(token)
-            if size and (size > depth or self.fits(last[depth - size], token)):
-                return token
-        raise ValueError("the vocabulary lacks a letter")
+    def _ending(self, path: str) -> tuple[str, list[tuple[str, int]]]:
+        """The longest end of a path with which a token begins, and all tokens that end the path, with their sizes, longest first."""
+        ends = [path[start:] for start in range(len(path) + 1)]
+        return next(end for end in ends if end in self.starts), [(end, self.sizes[end]) for end in ends if end in self.sizes]
 
 
 class Encoder:
@@ -163,7 +174,17 @@ _PIECES = re.compile("[^ \t-\r]+")
 
 @lru_cache(maxsize=2)
 def _encoder(text: str) -> Encoder:
-    return Encoder(Vocabulary(text))
+    encoder = Encoder(Vocabulary(text))
+    gc.freeze()  # the vocabulary stays, so no garbage collection need look through it
+    return encoder
+
+
+@lru_cache(maxsize=2)
+def _tokens(text: str) -> pa.Array:
+    """Every id's token."""
+    settings = json.loads(text)
+    tokens = {i: token for token, i in settings["model"]["vocab"].items()} | {token["id"]: token["content"] for token in settings["added_tokens"]}
+    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.string())
 
 
 def encode(docs: DataFrame, vocabulary: str, text_column: str = "text", ids_column: str = "ids") -> DataFrame:
@@ -191,8 +212,8 @@ def decode(docs: DataFrame, vocabulary: str, ids_column: str = "ids", text_colum
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = _encoder(shared.value).vocabulary.tokens
-        for batch in batches:
-            yield pa.array([" ".join(map(tokens.__getitem__, row.as_py() or ())) for row in batch], pa.string())
+        for ids in batches:
+            tokens = pa.ListArray.from_arrays(ids.offsets, _tokens(shared.value).take(ids.values))
+            yield pc.if_else(ids.is_valid(), pc.binary_join(tokens, " "), "")
 
     return docs.withColumn(text_column, texts(F.col(ids_column)))

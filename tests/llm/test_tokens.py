@@ -30,6 +30,8 @@ def test_texts_are_encoded_as_by_the_tokenizers_library(spark):
         assert got[doc_id].ids == want.ids, text[:80]
         assert got[doc_id].decoded == library.decode(want.ids, skip_special_tokens=False)
     assert encode(docs.limit(0), content).count() == 0
+    missing = spark.createDataFrame([(1, None), (2, []), (3, [343, 49407])], "n long, ids array<int>")
+    assert [r.decoded for r in decode(missing, content).orderBy("n").collect()] == ["", "", library.decode([343, 49407], skip_special_tokens=False)]
 
 
 def plain_infill(doc_id, text):
