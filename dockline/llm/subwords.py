@@ -27,10 +27,12 @@ from tokenizers import Tokenizer
 
 #: Text whose new words are encoded together.
 BLOCK_BYTES = 4 << 20
+#: Rows that are decoded together.
+DECODED = 256
 #: Pieces of text whose encodings a task remembers; beyond it, it starts anew, which costs time only.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 #: Pairs of tokens, and ends of paths, of which a task remembers what it found out.
-PAIRS = 1 << 18
+PAIRS = 1 << 17
 #: Letters and signs that no normalisation changes, apart from case.
 LATIN = "".join(filter(str.isprintable, map(chr, range(0x21, 0x100))))
 
@@ -155,18 +157,17 @@ class Encoder:
         encoded = self.vocabulary.encode({word for row in words for word in row if isinstance(word, str)})
         self.known |= {piece: b"".join(encoded.get(word, word) for word in row) for piece, row in zip(pieces, words, strict=True)}
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        sizes, rows = [0], []
-        reached = pc.cumulative_sum(pc.fill_null(pc.binary_length(texts), 0)).to_numpy() // BLOCK_BYTES
-        for _, block in groupby(range(len(texts)), reached.__getitem__):
-            if len(self.known) > REMEMBERED:
-                self.known = {}
-            pieces = [_PIECES.findall(texts[i].as_py() or "") for i in block]
-            self._learn({piece for row in pieces for piece in row if piece not in self.known})
-            for row in pieces:
-                rows.append(b"".join(map(self.known.__getitem__, row)))
-                sizes.append(len(rows[-1]) // 4)
-        return pa.ListArray.from_arrays(np.cumsum(sizes, dtype=np.int32), np.frombuffer(b"".join(rows), dtype=np.int32))
+    def __call__(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            reached = pc.cumulative_sum(pc.fill_null(pc.binary_length(texts), 0)).to_numpy() // BLOCK_BYTES
+            for _, block in groupby(range(len(texts)), reached.__getitem__):
+                if len(self.known) > REMEMBERED:
+                    self.known = {}
+                pieces = [_PIECES.findall(texts[i].as_py() or "") for i in block]
+                self._learn({piece for row in pieces for piece in row if piece not in self.known})
+                rows = [b"".join(map(self.known.__getitem__, row)) for row in pieces]
+                ends = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
+                yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(rows), dtype=np.int32))
 
 
 _PIECES = re.compile("[^ \t-\r]+")
@@ -198,7 +199,7 @@ def encode(docs: DataFrame, vocabulary: str, text_column: str = "text", ids_colu
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(_encoder(shared.value), batches)
+        return _encoder(shared.value)(batches)
 
     return docs.withColumn(ids_column, ids(F.col(text_column)))
 
@@ -212,8 +213,10 @@ def decode(docs: DataFrame, vocabulary: str, ids_column: str = "ids", text_colum
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in batches:
-            tokens = pa.ListArray.from_arrays(ids.offsets, _tokens(shared.value).take(ids.values))
-            yield pc.if_else(ids.is_valid(), pc.binary_join(tokens, " "), "")
+        for batch in batches:
+            for first in range(0, len(batch), DECODED):
+                ids = batch.slice(first, DECODED)
+                tokens = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), _tokens(shared.value).take(ids.flatten()))
+                yield pc.if_else(ids.is_valid(), pc.binary_join(tokens, " "), "")
 
     return docs.withColumn(text_column, texts(F.col(ids_column)))
