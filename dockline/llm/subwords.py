@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Text whose new words are encoded together.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Rows that are decoded together.
 DECODED = 256
 #: Pieces of text whose encodings a task remembers; beyond it, it starts anew, which costs time only.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 #: Pairs of tokens, and ends of paths, of which a task remembers what it found out.
-PAIRS = 1 << 17
+PAIRS, ENDINGS = 1 << 17, 1 << 15
 #: Letters and signs that no normalisation changes, apart from case.
 LATIN = "".join(filter(str.isprintable, map(chr, range(0x21, 0x100))))
 
@@ -64,7 +64,7 @@ class Vocabulary:
         self.letters = str.maketrans({letter: self.splitter.pre_tokenize_str(letter)[0][0] for letter in LATIN})
         self.added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self._added = re.compile("|".join(["(?!)", *(re.escape(t) for t in sorted(self.added, key=len, reverse=True))]))
-        self.fits, self.ending = lru_cache(maxsize=PAIRS)(self._fits), lru_cache(maxsize=PAIRS)(self._ending)
+        self.fits, self.ending = lru_cache(maxsize=PAIRS)(self._fits), lru_cache(maxsize=ENDINGS)(self._ending)
 
     def words(self, piece: str) -> list[str | bytes]:
         """The words of a piece of text, in the tokens' alphabet; a token that is spelled out comes as its id."""
