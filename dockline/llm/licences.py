@@ -13,8 +13,9 @@ would lead back to its start.
 
 from __future__ import annotations
 
-from bisect import bisect
+from bisect import bisect, bisect_left
 from collections.abc import Callable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -158,10 +159,10 @@ class Scanner:
 
     def _chains(self, number: int, matches: list[tuple[int, int, int]]) -> list[tuple[int, int, int, float]]:
         """Chains of matches, in order in text and notice, that cover enough of the notice; of those that overlap, the one that covers most."""
-        best: list[tuple[int, int, int, int]] = []  # covered, first word, end in text, end in notice
+        best: list[tuple[int, int, int, int]] = []  # covered, first word, end in text, end in notice; ends in text rise
         for start, place, length in matches:
             chain = (length, start, start + length, place + length)
-            for covered, first, text_end, notice_end in best[-8:]:
+            for covered, first, text_end, notice_end in best[bisect_left(best, start - LARGEST_GAP, key=itemgetter(2)) :]:
                 new = length - max(0, text_end - start, notice_end - place)
                 if new > 0 and start - text_end <= LARGEST_GAP and place - notice_end <= LARGEST_GAP and covered + new > chain[0]:
                     chain = (covered + new, first, start + length, place + length)

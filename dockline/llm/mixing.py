@@ -105,7 +105,7 @@ def mix_sources(
     exponent = find_exponent(sources, target_entropy, max_passes)
     weights = sources.agg(F.sum(F.pow("share", F.lit(exponent)))).first()[0]
     # The largest source is read exactly once, all others at least once.
-    passes = F.pow(F.col("share") * (summary["tokens"] / summary["most"]), F.lit(exponent - 1))
+    passes = F.pow(F.col("_tokens") / F.lit(summary["most"]), F.lit(exponent - 1))
     plan = sources.select(
         "_source",
         (F.pow("share", F.lit(exponent)) / weights).alias("weight"),

@@ -62,6 +62,14 @@ def test_mixing_uses_every_record_and_meets_its_weights(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_the_largest_source_is_used_once_whatever_the_sizes(spark):
+    for sizes in ((18, 4), (49, 3), (107, 5)):
+        rows = [(i, "word", f"s{n}") for n, size in enumerate(sizes) for i in range(1000 * n, 1000 * n + size)]
+        got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+        assert sorted(got[got.source == "s0"].doc_id) == list(range(sizes[0]))
+        assert got.mix_pass.min() == 0 and got.doc_id.nunique() == sum(sizes)
+
+
 def test_toxic_texts_are_told_apart_when_held_out(spark):
     rng = random.Random(4)
     rows = []
