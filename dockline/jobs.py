@@ -584,7 +584,7 @@ def scheduled_refresh_chain(spark: SparkSession, data_dir: str, as_of: datetime
         raw.weather_payloads(spark, data_dir),
         as_of,
         run_ts,
-        "cycle-1",
+        1,
         station_loads=log.where(F.col("loaded_at_utc") >= ts_literal(t)),
         weather_loads=wlog.where(F.col("loaded_at_utc") >= ts_literal(t)),
     )

@@ -30,6 +30,17 @@ STATION_TABLE_COLUMNS = [
 ]
 WEATHER_TABLE_COLUMNS = ["ts_utc", *WEATHER_MEASURES, "loaded_at_utc"]
 
+# Loads are numbered in order of arrival, and a later load replaces the values
+# of earlier ones.  A table is first folded from its load log, then landed
+# responses arrive; a load that is applied again keeps its number.
+LOG_LOAD, RESPONSE_LOAD = 0, 1
+# Version columns a stored keyed table keeps beside its declared columns, so
+# that upserts do not depend on the order in which a load's batches are
+# applied: the load, then the load or fetch time, poll id and array position
+# of the row that gave the values.  The station table also records the load
+# that first brought the key.
+VERSION_COLUMNS = ["v_load", "v_ts", "v_poll", "v_pos"]
+
 
 def _struct(cols: Sequence[str]):
     return F.struct(*[F.col(c) for c in cols])
@@ -56,7 +67,7 @@ def upsert_station_snapshots(log: DataFrame) -> DataFrame:
     )
 
 
-def fold_station_log(log: DataFrame) -> DataFrame:
+def fold_station_log(log: DataFrame, load: int = LOG_LOAD) -> DataFrame:
     """The keyed table of ``upsert_station_snapshots`` with version columns, so that later loads can be upserted."""
     rows = keyed_station_rows(log).withColumn("v_ts", F.col("loaded_at_utc"))
     out = rows.groupBy("station_id", "snapshot_ts_utc").agg(
@@ -69,11 +80,11 @@ def fold_station_log(log: DataFrame) -> DataFrame:
         *[F.col("v")[c].alias(c) for c in STATION_VALUES],
         F.col("f")["source"].alias("source"),
         F.col("f")["loaded_at_utc"].alias("loaded_at_utc"),
-        F.lit(0).alias("v_origin"),
+        F.lit(load).alias("v_load"),
         F.col("v")["v_ts"].alias("v_ts"),
         F.lit(None).cast("bigint").alias("v_poll"),
         F.lit(None).cast("int").alias("v_pos"),
-        F.lit(True).alias("from_log"),
+        F.lit(load).alias("first_load"),
     )
 
 
@@ -84,43 +95,34 @@ def upsert_weather_hourly(log: DataFrame) -> DataFrame:
     ).select(*WEATHER_TABLE_COLUMNS)
 
 
-# Version columns a stored keyed table keeps beside its declared columns, so
-# that upserts do not depend on the order in which batches arrive: the
-# origin (0 = folded from the load log, 1 = from a landed response), the
-# load or fetch time, poll id and array position of the row that gave the
-# values.  The station table also records whether the key came from the log.
-VERSION_COLUMNS = ["v_origin", "v_ts", "v_poll", "v_pos"]
-VERSION_ORDER = VERSION_COLUMNS
-
-
-def with_log_versions(table: DataFrame) -> DataFrame:
+def with_log_versions(table: DataFrame, load: int = LOG_LOAD) -> DataFrame:
     """Version columns for rows folded from a load log (when not already present)."""
-    if "v_origin" in table.columns:
+    if "v_load" in table.columns:
         return table
     out = table.select(
         *table.columns,
-        F.lit(0).alias("v_origin"),
+        F.lit(load).alias("v_load"),
         F.col("loaded_at_utc").alias("v_ts"),
         F.lit(None).cast("bigint").alias("v_poll"),
         F.lit(None).cast("int").alias("v_pos"),
     )
-    return out.withColumn("from_log", F.lit(True)) if "snapshot_ts_utc" in table.columns else out
+    return out.withColumn("first_load", F.lit(load)) if "snapshot_ts_utc" in table.columns else out
 
 
-def apply_station_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
+def apply_station_batch(target: DataFrame, batch: DataFrame, load: int = RESPONSE_LOAD) -> DataFrame:
     """Upsert parsed station elements into the keyed station table.
 
     ``batch`` has poll_id, pos, fetched_at, station_id, snapshot_ts_utc and
     the five values; elements without an id must already be removed.  Per
     key, the element with the latest (fetched_at, poll_id, pos) gives the
-    values, a NULL overwriting a stored value.  A key from the load log
-    keeps its ``source`` and ``loaded_at_utc``; a key first seen in responses
-    gets the default source and the earliest ``fetched_at`` of its elements.
-    The result carries the version columns, so applying batches in any order,
-    or one batch twice, gives the same table.
+    values, a NULL overwriting a stored value.  A key that an earlier load
+    brought keeps its ``source`` and ``loaded_at_utc``; a new one gets the
+    default source and the earliest ``fetched_at`` of its elements.  The result
+    carries the version columns, so applying a load's batches in any order, or
+    one batch twice, gives the same table.
     """
     t = with_log_versions(target).select(
-        "station_id", "snapshot_ts_utc", *STATION_VALUES, "source", "loaded_at_utc", *VERSION_COLUMNS, "from_log"
+        "station_id", "snapshot_ts_utc", *STATION_VALUES, "source", "loaded_at_utc", *VERSION_COLUMNS, "first_load"
     )
     b = batch.select(
         "station_id",
@@ -128,32 +130,30 @@ def apply_station_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
         *STATION_VALUES,
         F.lit(DEFAULT_SOURCE).alias("source"),
         F.col("fetched_at").alias("loaded_at_utc"),
-        F.lit(1).alias("v_origin"),
+        F.lit(load).alias("v_load"),
         F.col("fetched_at").alias("v_ts"),
         F.col("poll_id").cast("bigint").alias("v_poll"),
         F.col("pos").cast("int").alias("v_pos"),
-        F.lit(False).alias("from_log"),
+        F.lit(load).alias("first_load"),
     )
     return _newest_station_rows(t.unionByName(b))
 
 
-def apply_station_log(target: DataFrame, log: DataFrame) -> DataFrame:
+def apply_station_log(target: DataFrame, log: DataFrame, load: int = LOG_LOAD) -> DataFrame:
     """Upsert further load-log rows into a stored keyed station table; applying them again changes nothing."""
-    return _newest_station_rows(with_log_versions(target).unionByName(fold_station_log(log)))
+    return _newest_station_rows(with_log_versions(target).unionByName(fold_station_log(log, load)))
 
 
-def apply_weather_log(target: DataFrame, log: DataFrame) -> DataFrame:
+def apply_weather_log(target: DataFrame, log: DataFrame, load: int = LOG_LOAD) -> DataFrame:
     """Upsert further load-log rows into a stored keyed weather table."""
-    return _newest_weather_rows(with_log_versions(target).unionByName(with_log_versions(upsert_weather_hourly(log))))
+    return _newest_weather_rows(with_log_versions(target).unionByName(with_log_versions(upsert_weather_hourly(log), load)))
 
 
 def _newest_station_rows(rows: DataFrame) -> DataFrame:
     """One row per key: values of its latest version, source and load time of its first."""
     merged = rows.groupBy("station_id", "snapshot_ts_utc").agg(
-        F.max_by(_struct([*STATION_VALUES, *VERSION_COLUMNS]), _struct(VERSION_ORDER)).alias("v"),
-        F.min_by(
-            _struct(["source", "loaded_at_utc", "from_log"]), F.struct(~F.col("from_log"), F.col("loaded_at_utc"))
-        ).alias("f"),
+        F.max_by(_struct([*STATION_VALUES, *VERSION_COLUMNS]), _struct(VERSION_COLUMNS)).alias("v"),
+        F.min_by(_struct(["source", "loaded_at_utc", "first_load"]), _struct(["first_load", "loaded_at_utc"])).alias("f"),
     )
     return merged.select(
         "station_id",
@@ -162,11 +162,11 @@ def _newest_station_rows(rows: DataFrame) -> DataFrame:
         F.col("f")["source"].alias("source"),
         F.col("f")["loaded_at_utc"].alias("loaded_at_utc"),
         *[F.col("v")[c].alias(c) for c in VERSION_COLUMNS],
-        F.col("f")["from_log"].alias("from_log"),
+        F.col("f")["first_load"].alias("first_load"),
     )
 
 
-def apply_weather_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
+def apply_weather_batch(target: DataFrame, batch: DataFrame, load: int = RESPONSE_LOAD) -> DataFrame:
     """Upsert parsed weather points into the keyed weather table.
 
     Per hour in the batch, the point with the latest (fetched_at, poll_id,
@@ -179,7 +179,7 @@ def apply_weather_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
         "ts_utc",
         *WEATHER_MEASURES,
         F.col("fetched_at").alias("loaded_at_utc"),
-        F.lit(1).alias("v_origin"),
+        F.lit(load).alias("v_load"),
         F.col("fetched_at").alias("v_ts"),
         F.col("poll_id").cast("bigint").alias("v_poll"),
         F.col("pos").cast("int").alias("v_pos"),
@@ -189,7 +189,7 @@ def apply_weather_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 def _newest_weather_rows(rows: DataFrame) -> DataFrame:
     cols = [*WEATHER_MEASURES, "loaded_at_utc", *VERSION_COLUMNS]
-    merged = rows.groupBy("ts_utc").agg(F.max_by(_struct(cols), _struct(VERSION_ORDER)).alias("v"))
+    merged = rows.groupBy("ts_utc").agg(F.max_by(_struct(cols), _struct(VERSION_COLUMNS)).alias("v"))
     return merged.select("ts_utc", *[F.col("v")[c].alias(c) for c in cols])
 
 

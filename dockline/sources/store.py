@@ -5,8 +5,9 @@ partitions that its batch touches.  Parquet has no ``MERGE``, and Spark refuses
 to overwrite a path it is reading, so new contents first go to a staging folder
 of their own and are then swapped in from there.  If a job is interrupted
 between the two steps, the table may be half swapped: the next change to it
-first finishes that swap (``recover``), then does its own work.  The
-single-writer assumption applies.
+first finishes that swap (``recover``), then does its own work.  What is read
+to make new contents must be read after that.  The single-writer assumption
+applies.
 """
 
 from __future__ import annotations
@@ -111,7 +112,8 @@ class TableStore:
         self._change(name, df, partition_col)
 
     def replace_whole(self, name: str, df: DataFrame) -> None:
-        """Replace a table with ``df``, which may read it."""
+        """Replace a table with ``df``, which may read it; call ``recover`` before reading it for that."""
+        self.recover(name)
         self._change(name, df, None)
 
     def overwrite_partitions(

@@ -1,11 +1,13 @@
 """Upserts, merges and history against independent computations."""
 
 import os
+from datetime import datetime
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from dockline import schemas
 from dockline.operators import history, merge
 from dockline.sources import payloads, raw
 from tests.brute import snapshot_history
@@ -97,3 +99,19 @@ def test_partition_merge_replay_leaves_the_table_unchanged(spark, small):
     assert_same_rows(ingest.read_station_table(store), once)
     rejects = store.read("station_rejects", ingest.REJECTS_SCHEMA)
     assert rejects.groupBy("poll_id", "pos").count().where("count > 1").count() == 0
+
+
+def test_a_later_load_replaces_what_earlier_responses_gave(spark):
+    # A forecast of a response gives way to the value that a later cycle loads, and not the other way round.
+    hour, times = datetime(2024, 1, 1, 12), [datetime(2024, 1, 1, h) for h in (5, 6, 13)]
+
+    def logged(temperature, loaded):
+        return spark.createDataFrame([(hour, temperature, 0.0, 1.0, 50, 1000.0, 10, loaded)], schemas.WEATHER_LOG)
+
+    forecast = logged(7.0, times[1]).selectExpr("*", "loaded_at_utc as fetched_at", "1L as poll_id", "0 as pos").drop("loaded_at_utc")
+    table = merge.apply_weather_batch(merge.upsert_weather_hourly(logged(5.0, times[0])), forecast, load=3)
+    assert [r.temp_c for r in table.collect()] == [7.0]
+    for _ in range(2):
+        table = merge.apply_weather_log(table, logged(9.0, times[2]), load=4)
+        table = merge.apply_weather_batch(table, forecast, load=3)
+        assert [(r.temp_c, r.loaded_at_utc.hour) for r in table.collect()] == [(9.0, 13)]

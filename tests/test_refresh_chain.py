@@ -25,7 +25,7 @@ def test_cycle_equals_full_rebuild(spark, small):
     store.write("snap_station_capacity", history.snapshot_history(early))
     run_ts = params.scalar(log, F.date_add(F.to_date(F.max("loaded_at_utc")), 1).cast("timestamp_ntz"))
     report = build.refresh_cycle(
-        store, raw.station_payloads(spark, small), raw.weather_payloads(spark, small), as_of, run_ts, "c1",
+        store, raw.station_payloads(spark, small), raw.weather_payloads(spark, small), as_of, run_ts, 1,
         station_loads=log.where(F.col("loaded_at_utc") >= ts_literal(t)), weather_loads=wlog.where(F.col("loaded_at_utc") >= ts_literal(t)),
     ).collect()
     assert {r["step"] for r in report} >= {"ingest", "incremental", "mart", "snapshot", "check", "freshness"}
