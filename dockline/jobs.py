@@ -18,7 +18,21 @@ from pyspark.sql import functions as F
 from dockline import params
 from dockline.functions.scalars import truncate_to_hour, ts_literal
 from dockline.operators import history, latest, merge, quality
-from dockline.plans import build, checks, forecast, hourly, incremental, ingest, insights, marts, staging
+from dockline.plans import (
+    build,
+    checks,
+    forecast,
+    hourly,
+    incremental,
+    ingest,
+    insights,
+    loads,
+    marts,
+    registry,
+    repair,
+    staging,
+    usage,
+)
 from dockline.schemas import STATION_VALUES
 from dockline.session import new_work_dir, use_utc
 from dockline.sources import payloads, raw
@@ -400,6 +414,52 @@ def daily_weather_rides_incremental(
     return store.read("daily").select(*target.columns)
 
 
+def docked_hourly_schema_sync(spark: SparkSession, data_dir: str, t: datetime | None = None) -> DataFrame:
+    """As ``docked_hourly_incremental`` with a stored table that lacks the capacity and has a column that the model lost."""
+    log, _ = _logs(spark, data_dir)
+    store = _store(spark, "docked-schema")
+    older = hourly.int_bikes_docked_hourly(incremental.loaded_before(log, _split(log, t)))
+    older = older.drop("capacity").withColumn("source", F.lit(merge.DEFAULT_SOURCE))
+    store.write("docked", incremental.partitioned(older, "date_hour_utc"), incremental.PART)
+    incremental.refresh_stored_hourly(
+        store, "docked", lambda c: incremental.docked_slice(log, c), incremental.DOCKED_LOOKBACK
+    )
+    return store.read("docked").drop(incremental.PART)
+
+
+def late_payload_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides by hour after archived station responses were ingested and every hour that they change was repaired."""
+    log, _ = _logs(spark, data_dir)
+    store = _store(spark, "backfill")
+    ingest.build_station_table(store, log)
+    repair.build_hourly(store)
+    ingest.ingest_station_batch(store, raw.station_payload_archive(spark, data_dir), "archive")
+    hours = repair.repair_hourly(store, loads.changed_readings(store, merge.RESPONSE_LOAD))
+    LOGGER.info("%d hours of the ride estimate repaired", len(hours))
+    return store.read(repair.MOVED).drop(incremental.PART)
+
+
+def raw_load_incremental(spark: SparkSession, data_dir: str, days_at_once: int = 15) -> DataFrame:
+    """Upsert both load logs into stored tables in order of load, and report what each day's load brought."""
+    log, wlog = _logs(spark, data_dir)
+    store = _store(spark, "daily-loads")
+    report = []
+    for span in loads.spans([log, wlog], days_at_once):
+        report += loads.apply_loads(store, log, wlog, span)
+    return spark.createDataFrame(report, loads.REPORT)
+
+
+def station_registry(spark: SparkSession, data_dir: str, days_at_once: int = 15) -> DataFrame:
+    """One stored row per station with its latest state and last known capacity, updated from each load."""
+    log, _ = _logs(spark, data_dir)
+    store = _store(spark, "registry")
+    for span in loads.spans([log], days_at_once):
+        loads.create_tables(store)
+        ingest.upsert_station_log(store, loads.rows_of(log, span), load=loads.load_number(span[1]))
+        registry.update_registry(store, loads.changed_readings(store, loads.load_number(span[1])))
+    return registry.read_registry(store).select(*registry.COLUMNS)
+
+
 # --- data quality -------------------------------------------------------
 
 
@@ -420,6 +480,16 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.quality_report(*_checked_relations(log, wlog))
 
 
+def quality_report_by_date(spark: SparkSession, data_dir: str, days_at_once: int = 15) -> DataFrame:
+    """The declared checks' failures for each date of data, kept up to date by each load."""
+    log, wlog = _logs(spark, data_dir)
+    store = _store(spark, "checks-by-date")
+    for span in loads.spans([log, wlog], days_at_once):
+        loads.upsert_loads(store, log, wlog, span)
+        checks.recheck(store, loads.load_number(span[1]))
+    return store.read(checks.BY_DATE).drop(incremental.PART)
+
+
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """(station_id, snapshot_ts_utc) pairs loaded more than once."""
     log, _ = _logs(spark, data_dir)
@@ -439,6 +509,12 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime | None
     return quality.source_freshness({"station_snapshot": log, "weather_hourly": wlog}, _as_of(log, as_of))
 
 
+def load_cycle_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both raw sources' freshness at every 20-minute load cycle."""
+    log, wlog = _logs(spark, data_dir)
+    return quality.load_cycle_freshness({"station_snapshot": log, "weather_hourly": wlog})
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station log rows loaded more than 48 hours after their snapshot time."""
     log, _ = _logs(spark, data_dir)
@@ -538,6 +614,18 @@ def station_availability_gaps(spark: SparkSession, data_dir: str, as_of: datetim
     return insights.station_availability_gaps(log, hourly.int_bikes_docked_hourly(log), _as_of(log, as_of))
 
 
+def station_outage_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken spell in which a station was completely empty or full."""
+    log, _ = _logs(spark, data_dir)
+    return usage.station_outage_spells(log)
+
+
+def fleet_utilization_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated fleet size and bikes out on rides, by hour."""
+    log, _ = _logs(spark, data_dir)
+    return usage.fleet_utilization_hourly(hourly.int_bikes_docked_hourly(log))
+
+
 def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast of hourly network rides for the day after the newest ride hour."""
     log, wlog = _logs(spark, data_dir)

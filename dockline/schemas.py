@@ -68,5 +68,6 @@ TABLES = {
     "station_snapshot": STATION_LOG,
     "weather_hourly": WEATHER_LOG,
     "station_payloads": STATION_PAYLOADS,
+    "station_payload_archive": STATION_PAYLOADS,
     "weather_payloads": WEATHER_PAYLOADS,
 }

@@ -32,6 +32,11 @@ def station_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "station_payloads")
 
 
+def station_payload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier landed station feed responses, with late re-fetches."""
+    return read_table(spark, data_dir, "station_payload_archive")
+
+
 def weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed weather responses."""
     return read_table(spark, data_dir, "weather_payloads")
