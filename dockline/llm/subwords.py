@@ -15,7 +15,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -113,7 +113,7 @@ class Vocabulary:
             for letter in word[:-1]:
                 node = node.setdefault(letter, {})
             node[word[-1] + self.word_end, word] = None
-        found, last, fits, ending = {}, [], self.fits, self.ending
+        found, last, fits, ending = {}, [], self.fits, self.ending  # last: token, size and id
         # For each open node: its depth, the end of the path above it with which a token begins, its letter, and what is below.
         open_nodes = [(0, "", letter, below) for letter, below in trie.items()]
         while open_nodes:
@@ -123,9 +123,10 @@ class Vocabulary:
                 letter, word = letter
             del last[depth:]
             tail, tokens = ending(tail + letter)
-            for token, size in tokens:
-                if size > depth or fits(last[depth - size], token):
-                    last.append(token)
+            for choice in tokens:
+                token, size, _ = choice
+                if size > depth or fits(last[depth - size][0], token):
+                    last.append(choice)
                     break
             if word is None:
                 depth += 1
@@ -134,15 +135,16 @@ class Vocabulary:
             else:
                 ids, at = [], depth
                 while at >= 0:
-                    ids.append(self.ids[last[at]])
-                    at -= self.sizes[last[at]]
+                    _, size, i = last[at]
+                    ids.append(i)
+                    at -= size
                 found[word] = array("i", ids[::-1]).tobytes()
         return found
 
-    def _ending(self, path: str) -> tuple[str, list[tuple[str, int]]]:
-        """The longest end of a path with which a token begins, and all tokens that end the path, with their sizes, longest first."""
+    def _ending(self, path: str) -> tuple[str, list[tuple[str, int, int]]]:
+        """The longest end of a path with which a token begins, and all tokens that end the path (token, size, id), longest first."""
         ends = [path[start:] for start in range(len(path) + 1)]
-        return next(end for end in ends if end in self.starts), [(end, self.sizes[end]) for end in ends if end in self.sizes]
+        return next(end for end in ends if end in self.starts), [(end, self.sizes[end], self.ids[end]) for end in ends if end in self.sizes]
 
 
 class Encoder:
@@ -153,9 +155,13 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, pieces: set[str]) -> None:
-        words = [self.vocabulary.words(piece) for piece in pieces]
-        encoded = self.vocabulary.encode({word for row in words for word in row if isinstance(word, str)})
-        self.known |= {piece: b"".join(encoded.get(word, word) for word in row) for piece, row in zip(pieces, words, strict=True)}
+        gc.disable()  # the trie's many small parts hold no cycles, so looking for some would only cost time
+        try:
+            words = [self.vocabulary.words(piece) for piece in pieces]
+            encoded = self.vocabulary.encode({word for row in words for word in row if isinstance(word, str)})
+            self.known |= {piece: b"".join([encoded.get(word, word) for word in row]) for piece, row in zip(pieces, words, strict=True)}
+        finally:
+            gc.enable()
 
     def __call__(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -164,7 +170,7 @@ class Encoder:
                 if len(self.known) > REMEMBERED:
                     self.known = {}
                 pieces = [_PIECES.findall(texts[i].as_py() or "") for i in block]
-                self._learn({piece for row in pieces for piece in row if piece not in self.known})
+                self._learn(set(chain.from_iterable(pieces)).difference(self.known))
                 rows = [b"".join(map(self.known.__getitem__, row)) for row in pieces]
                 ends = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
                 yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(rows), dtype=np.int32))
