@@ -16,7 +16,7 @@ from dockline.llm.ngram_join import near_duplicate_groups
 from dockline.llm.perplexity import judge_quality
 from dockline.llm.prefix_trie import build_trie, end_digests
 from dockline.llm.sharding import shuffle_into_shards
-from dockline.llm.subwords import decode, encode
+from dockline.llm.subwords import encode
 from dockline.llm.tables import table
 from dockline.llm.toxicity import score_toxicity
 from dockline.llm.warc import archive_summary, read_archive, write_archive
@@ -84,7 +84,7 @@ def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None =
     """
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         content = file.read()
-    tokens = decode(encode(table(spark, data_dir, "documents").select("doc_id", "text"), content), content)
+    tokens = encode(table(spark, data_dir, "documents").select("doc_id", "text"), content, decoded_column="decoded")
     return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -194,20 +194,37 @@ def _tokens(text: str) -> pa.Array:
     return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.string())
 
 
-def encode(docs: DataFrame, vocabulary: str, text_column: str = "text", ids_column: str = "ids") -> DataFrame:
+def _decoded(vocabulary: str, batch: pa.Array) -> Iterator[pa.Array]:
+    """The texts of a column of ids, in parts."""
+    for first in range(0, len(batch), DECODED):
+        ids = batch.slice(first, DECODED)
+        tokens = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), _tokens(vocabulary).take(ids.flatten()))
+        yield pc.if_else(ids.is_valid(), pc.binary_join(tokens, " "), "")
+
+
+def encode(
+    docs: DataFrame, vocabulary: str, text_column: str = "text", ids_column: str = "ids", decoded_column: str | None = None
+) -> DataFrame:
     """Add the ids of every whole text; ``vocabulary`` is the content of a tokenizer file.
 
     A missing text counts as empty and has no ids.  Special tokens that a text
-    spells out get their own ids.  All other columns stay as they are; one
-    named like the ids is replaced.
+    spells out get their own ids.  With ``decoded_column``, the ids are also
+    decoded again, in the same pass.  All other columns stay as they are; those
+    named like the new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return _encoder(shared.value)(batches)
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encoder(shared.value)(batches):
+            texts = pa.concat_arrays(_decoded(shared.value, ids)) if decoded_column else pa.nulls(len(ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, texts], ["ids", "decoded"])
 
-    return docs.withColumn(ids_column, ids(F.col(text_column)))
+    made = docs.withColumn(ids_column, coded(F.col(text_column)))
+    columns = {ids_column: F.col(ids_column)["ids"]}
+    if decoded_column:
+        columns[decoded_column] = F.col(ids_column)["decoded"]
+    return made.withColumns(columns)
 
 
 def decode(docs: DataFrame, vocabulary: str, ids_column: str = "ids", text_column: str = "decoded") -> DataFrame:
@@ -220,9 +237,6 @@ def decode(docs: DataFrame, vocabulary: str, ids_column: str = "ids", text_colum
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for first in range(0, len(batch), DECODED):
-                ids = batch.slice(first, DECODED)
-                tokens = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), _tokens(shared.value).take(ids.flatten()))
-                yield pc.if_else(ids.is_valid(), pc.binary_join(tokens, " "), "")
+            yield from _decoded(shared.value, batch)
 
     return docs.withColumn(text_column, texts(F.col(ids_column)))

@@ -24,11 +24,12 @@ def test_texts_are_encoded_as_by_the_tokenizers_library(spark):
     with open(path, encoding="utf-8") as file:
         content = file.read()
     docs = spark.createDataFrame(rows, SCHEMA).withColumnRenamed("n_shingles", "decoded")
-    got = {r.doc_id: r for r in decode(encode(docs, content), content).collect()}
+    both = decode(encode(docs, content, decoded_column="at_once"), content)
+    got = {r.doc_id: r for r in both.collect()}
     assert len(got) == len(rows)
     for (doc_id, text, *_), want in zip(rows, library.encode_batch([r[1] or "" for r in rows], add_special_tokens=False), strict=True):
         assert got[doc_id].ids == want.ids, text[:80]
-        assert got[doc_id].decoded == library.decode(want.ids, skip_special_tokens=False)
+        assert got[doc_id].decoded == got[doc_id].at_once == library.decode(want.ids, skip_special_tokens=False)
     assert encode(docs.limit(0), content).count() == 0
     missing = spark.createDataFrame([(1, None), (2, []), (3, [343, 49407])], "n long, ids array<int>")
     assert [r.decoded for r in decode(missing, content).orderBy("n").collect()] == ["", "", library.decode([343, 49407], skip_special_tokens=False)]
