@@ -19,6 +19,7 @@ from dockline import params
 from dockline.functions.scalars import truncate_to_hour, ts_literal
 from dockline.operators import history, latest, merge, quality
 from dockline.plans import (
+    alternatives,
     build,
     checks,
     forecast,
@@ -28,9 +29,11 @@ from dockline.plans import (
     insights,
     loads,
     marts,
+    operations,
     registry,
     repair,
     staging,
+    training,
     usage,
 )
 from dockline.schemas import STATION_VALUES
@@ -490,6 +493,12 @@ def quality_report_by_date(spark: SparkSession, data_dir: str, days_at_once: int
     return store.read(checks.BY_DATE).drop(incremental.PART)
 
 
+def station_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, how landed responses and the load log agree on the readings that both hold."""
+    log, _ = _logs(spark, data_dir)
+    return checks.station_feed_overlap(raw.station_payloads(spark, data_dir), raw.station_payload_archive(spark, data_dir), log)
+
+
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """(station_id, snapshot_ts_utc) pairs loaded more than once."""
     log, _ = _logs(spark, data_dir)
@@ -626,6 +635,38 @@ def fleet_utilization_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.fleet_utilization_hourly(hourly.int_bikes_docked_hourly(log))
 
 
+def outage_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hour in which a station was empty or full, the nearest station that could serve instead."""
+    log, _ = _logs(spark, data_dir)
+    return alternatives.outage_alternatives(hourly.int_bikes_docked_hourly(log), alternatives.station_positions(log))
+
+
+def station_rebalancing_plan(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Bikes to bring to or collect from each station before the weekday peaks."""
+    log, _ = _logs(spark, data_dir)
+    docked = incremental.docked_since(log, hourly.horizon_start(_as_of(log, as_of), 30))
+    return operations.station_rebalancing_plan(docked, marts.mart_station_status_current(log))
+
+
+def station_dock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Docks missing per station and date against the station's usual capacity."""
+    log, _ = _logs(spark, data_dir)
+    return operations.station_dock_faults(log)
+
+
+def station_lost_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals and returns lost per station while it was empty or full."""
+    log, _ = _logs(spark, data_dir)
+    return operations.station_lost_rides(hourly.int_bikes_docked_hourly(log))
+
+
+def station_risk_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows to train a model that foresees empty and full stations, with only what was known at each hour."""
+    log, wlog = _logs(spark, data_dir)
+    last = params.scalar(log, F.max("snapshot_ts_utc").cast("timestamp_ntz"))
+    return training.station_risk_training_set(log, wlog, last)
+
+
 def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast of hourly network rides for the day after the newest ride hour."""
     log, wlog = _logs(spark, data_dir)
