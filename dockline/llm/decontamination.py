@@ -28,11 +28,14 @@ from dockline.llm.words import ALPHANUMERIC, shingles, words_of
 
 
 def _item_shingles(width: int, percent: int) -> Callable:
-    """Each item's distinct shingles, their number of words, and which of them make up its sketch."""
+    """Each item's distinct shingles, their number of words, and which of them make up its sketch.
+
+    ``item_text`` tells texts under one id apart; texts with equal shingles count as one.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, spans, grams, sizes, sketched = [], [], [], [], []
+            ids, texts, spans, grams, sizes, sketched = [], [], [], [], [], []
             for words in words_of(batch.column("text"), ALPHANUMERIC):
                 hashes, bounds = shingles(words, width)
                 for i, count in enumerate(np.diff(words.bounds)):
@@ -40,6 +43,7 @@ def _item_shingles(width: int, percent: int) -> Callable:
                     n = len(found)
                     needed = (percent * n + 99) // 100
                     ids += [batch.column("id")[words.first + i].as_py()] * n
+                    texts.append(np.full(n, found.sum(dtype=np.uint64)).view(np.int64))
                     spans += [min(int(count), width)] * n
                     grams.append(found.view(np.int64))
                     sizes += [n] * n
@@ -47,12 +51,13 @@ def _item_shingles(width: int, percent: int) -> Callable:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(ids, pa.int64()),
+                    pa.array(np.concatenate([*texts, np.empty(0, np.int64)])),
                     pa.array(spans, pa.int32()),
                     pa.array(np.concatenate([*grams, np.empty(0, np.int64)])),
                     pa.array(sizes, pa.int64()),
                     pa.array(sketched, pa.bool_()),
                 ],
-                ["item_id", "words", "gram", "item_size", "sketched"],
+                ["item_id", "item_text", "words", "gram", "item_size", "sketched"],
             )
 
     return rows
@@ -96,15 +101,13 @@ def find_test_items(
     Shingles are ``width`` words long; case and punctuation do not count.  An
     item of fewer words is one shingle of all its words.  Items and documents
     without words, and rows without an id, match nothing; repeated rows count
-    once.  Returns ``doc_id``, ``item_id``, ``found`` and ``item_size`` (distinct
+    once.  Of several texts under one item id, the best found counts.  Returns ``doc_id``, ``item_id``, ``found`` and ``item_size`` (distinct
     shingles found, and of the item) and ``share``, their ratio.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     tests = benchmark.select(F.col(item_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    # Items that share an id are judged by the union of their shingles' rows of one text each, so equal rows fold first.
-    items = kept(
-        tests.distinct().mapInArrow(_item_shingles(width, percent), "item_id long, words int, gram long, item_size long, sketched boolean")
-    )
+    columns = "item_id long, item_text long, words int, gram long, item_size long, sketched boolean"
+    items = kept(tests.mapInArrow(_item_shingles(width, percent), columns).distinct())
     widths = sorted(row["words"] for row in items.select("words").distinct().collect())  # at most ``width`` values
     if not widths:
         widths = [width]
@@ -113,7 +116,7 @@ def find_test_items(
         "doc_id long, grams array<long>",
     )
     held = kept(hits.select("doc_id", F.explode("grams").alias("gram")).distinct())
-    keys = ["item_id", "item_size"]
+    keys = ["item_id", "item_text", "item_size"]
     candidates = held.join(items.where("sketched").select("gram", *keys), "gram").select("doc_id", *keys).distinct()
     return (
         held.join(items.select("gram", *keys), "gram")
@@ -121,7 +124,9 @@ def find_test_items(
         .agg(F.count("*").alias("found"))
         .join(candidates, ["doc_id", *keys], "left_semi")
         .where(F.col("found") * 100 >= F.col("item_size") * percent)
-        .select("doc_id", "item_id", "found", "item_size", (F.col("found") / F.col("item_size")).alias("share"))
+        .groupBy("doc_id", "item_id")
+        .agg(F.max(F.struct((F.col("found") / F.col("item_size")).alias("share"), "found", "item_size")).alias("best"))
+        .select("doc_id", "item_id", "best.found", "best.item_size", "best.share")
     )
 
 

@@ -92,7 +92,7 @@ def mix_sources(
     source, text = F.coalesce(F.col(source_column).cast("string"), F.lit("")), F.coalesce(F.col(text_column), F.lit(""))
     missing = F.col(source_column).isNull()
     records = docs.select(
-        *rest,
+        F.struct(*rest).alias("_row"),  # packed, so that no input column clashes with the names below
         token_count(F.col(text_column)).alias("tokens"),
         F.xxhash64(source, missing).alias("_source"),
         F.xxhash64(id_column, F.crc32(text)).alias("_record"),
@@ -101,7 +101,7 @@ def mix_sources(
     summary = totals.agg(F.sum("_tokens").alias("tokens"), F.count("*").alias("sources"), F.max("_tokens").alias("most")).first()
     sources = totals.withColumn("share", F.col("_tokens") / F.lit(summary["tokens"] or 1))
     if not summary["sources"]:
-        return records.select(*rest, "tokens", *(F.lit(None).cast(t).alias(c) for c, t in zip(MADE[1:], ("double", "int", "int", "long"), strict=True)))
+        return records.select("_row.*", "tokens", *(F.lit(None).cast(t).alias(c) for c, t in zip(MADE[1:], ("double", "int", "int", "long"), strict=True)))
     exponent = find_exponent(sources, target_entropy, max_passes)
     weights = sources.agg(F.sum(F.pow("share", F.lit(exponent)))).first()[0]
     # The largest source is read exactly once, all others at least once.
@@ -144,4 +144,4 @@ def mix_sources(
     planned = with_plan(records, plan)
     uses = F.col("_whole") + (order(F.col("_whole")) <= F.col("_end")).cast("int")
     used = planned.withColumn("mix_pass", F.explode(F.sequence(F.lit(0), uses - 1))).withColumn("mix_order", order(F.col("mix_pass")))
-    return used.withColumn("mix_block", F.floor(F.col("mix_order") / width).cast("int")).select(*rest, *MADE)
+    return used.withColumn("mix_block", F.floor(F.col("mix_order") / width).cast("int")).select("_row.*", *MADE)

@@ -61,7 +61,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 40, seed: int = 17, id_co
     text = F.coalesce(F.col(text_column), F.lit(""))
     rest = [c for c in docs.columns if c not in MADE]
     made = docs.select(
-        *rest,
+        F.struct(*rest).alias("_row"),  # packed, so that no input column clashes with the names below
         (F.octet_length(text) + RECORD_BYTES).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.when(F.col(id_column).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(id_column)).alias("_key"),
@@ -73,7 +73,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 40, seed: int = 17, id_co
         shard_of(F.col("_key"), shards, seed).alias("shard"),
         shard_of(F.col("_key"), shards + 1, seed).alias("grown_shard"),
         F.pmod(F.xxhash64("_key", "text_crc32", F.lit(seed)), F.lit(per_shard)).alias("_bucket"),
-        F.xxhash64(*rest).alias("_order"),
+        F.xxhash64("_row").alias("_order"),
     )
     earlier = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
@@ -81,5 +81,6 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 40, seed: int = 17, id_co
         .agg(F.count("*").alias("_rows"))
         .select("shard", "_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
     )
-    shape = dealt.withColumn("slot", F.lit(0).cast("long")).select(*rest, *MADE).schema
-    return dealt.join(starts, ["shard", "_bucket"]).groupBy("shard", "_bucket").applyInArrow(_permuted(seed, [*rest, *MADE]), shape)
+    shape = dealt.withColumn("slot", F.lit(0).cast("long")).select("_row", *MADE).schema
+    placed = dealt.join(starts, ["shard", "_bucket"]).groupBy("shard", "_bucket").applyInArrow(_permuted(seed, ["_row", *MADE]), shape)
+    return placed.select("_row.*", *MADE)

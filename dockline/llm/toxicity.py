@@ -174,19 +174,21 @@ def text_features(texts: pa.Array, insults: Lexicon, pronouns: Lexicon, learned:
     return result
 
 
-def _with_features(lexicons: Broadcast, columns: list[str]) -> Callable:
+def _with_features(lexicons: Broadcast) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = text_features(batch.column("_text"), *lexicons.value)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * FEATURES), pa.array(values.ravel()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), lists], [*columns, "_features"])
+            yield pa.RecordBatch.from_arrays([batch.column("_row"), lists], ["_row", "_features"])
 
     return rows
 
 
 def _featured(docs: DataFrame, lexicons: Broadcast, columns: list[str], text_column: str) -> DataFrame:
-    shape = docs.select(*columns, F.array(F.lit(0.0)).alias("_features")).schema
-    rows = docs.select(*columns, F.col(text_column).alias("_text")).mapInArrow(_with_features(lexicons, columns), shape)
+    """The features of each text beside its ``columns``, packed as ``_row`` so that their names clash with no other."""
+    row = F.struct(*columns).alias("_row")
+    shape = docs.select(row, F.array(F.lit(0.0)).alias("_features")).schema
+    rows = docs.select(row, F.col(text_column).alias("_text")).mapInArrow(_with_features(lexicons), shape)
     return rows.withColumn("_features", array_to_vector("_features"))
 
 
@@ -222,13 +224,13 @@ def score_toxicity(
     lexicons = context.broadcast((*ones, learned))
     scored = _featured(docs, lexicons, columns, text_column)
 
-    rows = kept(_featured(labelled, lexicons, ["toxic", "key"], "text").withColumn("fold", F.pmod("key", F.lit(4))))
+    rows = kept(_featured(labelled, lexicons, ["toxic", "key"], "text").select("_row.*", "_features").withColumn("fold", F.pmod("key", F.lit(4))))
     rows = rows.coalesce(context.defaultParallelism)  # the trees pass over these small rows many times
     fitting, checking = rows.where("fold > 0"), rows.where("fold = 0")
     kinds = [{row["toxic"] for row in part.select("toxic").distinct().collect()} for part in (fitting, checking)]
     if not all(kind == {0, 1} for kind in kinds):
         density = vector_to_array("_features")[0]
-        return scored.select(*columns, (1 - F.exp(-50 * density)).alias("toxicity"))
+        return scored.select("_row.*", (1 - F.exp(-50 * density)).alias("toxicity"))
     trees = GBTClassifier(featuresCol="_features", labelCol="toxic", predictionCol="_prediction", maxIter=12, maxDepth=3, stepSize=0.3, seed=5)
     trees = trees.setRawPredictionCol("_margin").setProbabilityCol("_probability").fit(fitting)
 
@@ -238,4 +240,4 @@ def score_toxicity(
     calibration = IsotonicRegression(featuresCol="_raw", labelCol="toxic", predictionCol="_calibrated").fit(raw(checking).select("_raw", "toxic"))
     # Calibration gives many texts the same probability; the trees' output keeps those in order.
     score = F.col("_calibrated") * 0.999 + F.col("_raw") * 0.001
-    return calibration.transform(raw(scored)).select(*columns, score.alias("toxicity"))
+    return calibration.transform(raw(scored)).select("_row.*", score.alias("toxicity"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -82,6 +83,11 @@ class Files(InputPartition):
     paths: list[str]
 
 
+def _storage(path: str) -> tuple[FileSystem, str]:
+    """The file system and folder of a path, also in the spellings that Hadoop has for S3."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
+
+
 class ArchiveReader(DataSourceReader):
     """Reads records in files of one folder; equality and membership tests on header columns are checked before payloads."""
 
@@ -110,7 +116,7 @@ class ArchiveReader(DataSourceReader):
                 yield test
 
     def partitions(self) -> list[Files]:
-        store, folder = FileSystem.from_uri(self.path)
+        store, folder = _storage(self.path)
         files = [f for f in store.get_file_info(FileSelector(folder, recursive=True)) if f.type == FileType.File and not f.base_name.startswith(("_", "."))]
         groups, size = [Files([])], 0
         for file in sorted(files, key=lambda f: f.path):
@@ -122,7 +128,7 @@ class ArchiveReader(DataSourceReader):
         return groups
 
     def read(self, partition: Files) -> Iterator[tuple]:
-        store, _ = FileSystem.from_uri(self.path)
+        store, _ = _storage(self.path)
         for path in partition.paths:
             with store.open_input_stream(path) as stream:
                 yield from self._records(io.BufferedReader(stream, 1 << 16))
@@ -160,13 +166,13 @@ class ArchiveReader(DataSourceReader):
 
 
 def _headers(stream: io.BufferedReader) -> tuple[dict[str, str], int]:
-    """Header fields by lower-case name up to the empty line, and the bytes read."""
+    """Header fields by lower-case name up to the empty line, and the bytes read; bytes that aren't UTF-8 show as U+FFFD."""
     found, used = {}, 0
     while line := stream.readline():
         used += len(line)
         if not line.strip():
             break
-        name, _, value = line.decode("utf-8").partition(":")
+        name, _, value = line.decode("utf-8", "replace").partition(":")
         found[name.strip().lower()] = value.strip()
     return found, used
 
