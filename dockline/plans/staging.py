@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockline.functions.scalars import station_capacity, to_wallclock
-from dockline.operators.latest import latest_per_key
+from dockline.operators.latest import latest_per_key, latest_version
 from dockline.schemas import STATION_VALUES, WEATHER_MEASURES
 
 MISSING_ID = "None"
@@ -23,14 +23,15 @@ def keyed_station_rows(log: DataFrame) -> DataFrame:
     return log.where(sid.isNotNull() & (sid != F.lit(MISSING_ID)))
 
 
-def station_readings(log: DataFrame) -> DataFrame:
-    """One raw-typed row per reading: the latest load of each station and time."""
-    return latest_per_key(
-        keyed_station_rows(log),
-        ["station_id", "snapshot_ts_utc"],
-        ["loaded_at_utc"],
-        [*STATION_VALUES, "loaded_at_utc"],
-    )
+def station_readings(log: DataFrame, day: str | None = None) -> DataFrame:
+    """One raw-typed row per reading: the latest load of each station and time.
+
+    With ``day``, the result has the reading's date by that name, and each station's days whole in one task.
+    """
+    rows, keys = keyed_station_rows(log), ["station_id", "snapshot_ts_utc"]
+    if day:
+        rows, keys = rows.withColumn(day, F.to_date("snapshot_ts_utc")), [*keys, day]
+    return latest_version(rows, keys, "loaded_at_utc", [*STATION_VALUES, "loaded_at_utc"], ["station_id", day] if day else ())
 
 
 def staged_columns(readings: DataFrame) -> DataFrame:
