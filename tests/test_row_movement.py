@@ -28,6 +28,12 @@ def test_loads_of_a_reading_are_sent_unsorted_and_once(log):
     assert not {"Sort", "SortAggregate", "HashAggregate"} & set(plan[plan.index("Exchange") :])
 
 
+def test_a_stored_station_table_is_sent_once_by_its_partition(log):
+    plan = _plan(merge.fold_station_log(_hourly(log, "snapshot_ts_utc"), part=HOUR_PART))
+    assert plan.count("Exchange") == 1
+    assert "Sort" not in plan[plan.index("Exchange") :]
+
+
 def test_readings_without_unused_columns(log):
     readings = staging.stg_station_snapshot(log).select("station_id", "capacity")
     scan = readings._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[-1]
