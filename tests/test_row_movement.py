@@ -38,3 +38,7 @@ def test_readings_without_unused_columns(log):
     readings = staging.stg_station_snapshot(log).select("station_id", "capacity")
     scan = readings._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[-1]
     assert "free_bikes" in scan and "name" not in scan and "lat" not in scan
+
+
+def test_history_joins_only_the_replaced_versions(log):
+    assert sum("Join" in step for step in _plan(history.snapshot_history(log))) == 1
