@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockline.functions.scalars import ntz_literal, station_capacity, truncate_to_hour
-from dockline.operators.latest import latest_per_bucket, latest_per_key
+from dockline.operators.latest import latest_per_key, newest_numbers, time_order
 from dockline.plans.staging import keyed_station_rows
 
 
@@ -42,15 +42,9 @@ def int_bikes_docked_hourly(log: DataFrame) -> DataFrame:
     for that time the latest load, so one aggregation over the log both
     deduplicates reloads and picks the hour's reading.
     """
-    latest = latest_per_bucket(
-        keyed_station_rows(log),
-        ["station_id"],
-        truncate_to_hour("snapshot_ts_utc"),
-        "date_hour_utc",
-        ["snapshot_ts_utc", "loaded_at_utc"],
-        ["free_bikes", "empty_slots"],
-    )
-    return docked_from_readings(latest)
+    rows = keyed_station_rows(log).withColumn("date_hour_utc", truncate_to_hour("snapshot_ts_utc"))
+    order = time_order("snapshot_ts_utc", "loaded_at_utc")
+    return docked_from_readings(newest_numbers(rows, ["station_id", "date_hour_utc"], order, ["free_bikes", "empty_slots"]))
 
 
 def station_deltas(docked: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockline.functions.scalars import ntz_literal, truncate_to_hour, ts_literal
-from dockline.operators.latest import latest_per_key
+from dockline.operators.latest import latest_per_key, newest_numbers, time_order
 from dockline.plans import hourly, marts
 from dockline.plans.staging import keyed_station_rows
 from dockline.sources.store import TableStore
@@ -76,10 +76,10 @@ def docked_seed(log: DataFrame, cutoff: datetime) -> DataFrame:
     the latest reading before the cutoff, clamped like any docked hour.
     """
     before = keyed_station_rows(log).where(F.col("snapshot_ts_utc") < ts_literal(cutoff))
-    last = latest_per_key(
+    last = newest_numbers(
         before,
         ["station_id"],
-        ["snapshot_ts_utc", "loaded_at_utc"],
+        time_order("snapshot_ts_utc", "loaded_at_utc"),
         ["snapshot_ts_utc", "free_bikes", "empty_slots"],
     ).withColumn("date_hour_utc", truncate_to_hour("snapshot_ts_utc"))
     return hourly.docked_from_readings(last)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockline.functions.scalars import station_capacity, ts_literal
-from dockline.operators.latest import latest_per_key
+from dockline.operators.latest import latest_per_key, newest_numbers, time_order
 from dockline.plans.staging import keyed_station_rows, station_readings
 
 #: Hours over which a station is watched after the prediction.
@@ -34,7 +34,7 @@ def station_risk_training_set(log: DataFrame, weather: DataFrame, last: datetime
     hour, capacity = F.col("hour"), station_capacity("free_bikes", "empty_slots")
     rows = keyed_station_rows(log).withColumn("hour", _hour("snapshot_ts_utc") + 1)
     in_time = rows.where(F.unix_micros("loaded_at_utc") < hour * 3_600_000_000)
-    known = latest_per_key(in_time, ["station_id", "hour"], ["snapshot_ts_utc", "loaded_at_utc"], ["free_bikes", "empty_slots"])
+    known = newest_numbers(in_time, ["station_id", "hour"], time_order("snapshot_ts_utc", "loaded_at_utc"), ["free_bikes", "empty_slots"])
     known = known.where((capacity > 0) & (F.timestamp_seconds((hour + AHEAD) * 3600) <= ts_literal(last)))
     later = station_readings(log).where(capacity > 0).groupBy("station_id", _hour("snapshot_ts_utc").alias("hour"))
     later = later.agg(F.bool_or(F.col("free_bikes") == 0).alias("empty"), F.bool_or(F.col("free_bikes") == capacity).alias("full"))

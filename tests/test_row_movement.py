@@ -40,5 +40,19 @@ def test_readings_without_unused_columns(log):
     assert "free_bikes" in scan and "name" not in scan and "lat" not in scan
 
 
+def test_hourly_readings_are_picked_without_sorting_the_log(log):
+    assert "SortAggregate" not in _plan(hourly.int_bikes_docked_hourly(log))
+
+
 def test_history_joins_only_the_replaced_versions(log):
     assert sum("Join" in step for step in _plan(history.snapshot_history(log))) == 1
+
+
+def test_time_order_ranks_by_both_times_and_missing_ones_first(spark):
+    # Made up for the test: a reading of 1960, repeated loads and missing load times.
+    rows = [("a", "1960-01-01", None, 1), ("a", "1960-01-01", "1950-01-01", 2), ("b", "2025-01-01", "2025-01-03", 3),
+            ("b", "2025-01-01", "2025-01-02", 4), ("b", "2024-12-31", "2026-01-01", 5), ("c", "2025-01-01", None, 6)]
+    df = spark.createDataFrame(rows, "k string, ts string, loaded string, n int")
+    df = df.selectExpr("k", "cast(ts as timestamp) ts", "cast(loaded as timestamp) loaded", "n")
+    got = newest_numbers(df, ["k"], time_order("ts", "loaded"), ["n", "ts"]).collect()
+    assert {r["k"]: r["n"] for r in got} == {"a": 2, "b": 3, "c": 6}
