@@ -24,8 +24,8 @@ def station_outage_spells(log: DataFrame) -> DataFrame:
     """
     capacity, bikes = station_capacity("free_bikes", "empty_slots"), F.col("free_bikes")
     state = F.when(bikes == 0, "empty").when(bikes == capacity, "full").otherwise("")
-    readings = station_readings(log).where(capacity > 0)
-    readings = readings.select("station_id", F.col("snapshot_ts_utc").alias("at"), F.to_date("snapshot_ts_utc").alias("date"), state.alias("state"))
+    readings = station_readings(log, "date").where(capacity > 0)
+    readings = readings.select("station_id", F.col("snapshot_ts_utc").alias("at"), "date", state.alias("state"))
 
     def starts(window: WindowSpec) -> Column:
         """1 where the state differs from the one before."""

@@ -44,6 +44,12 @@ def test_hourly_readings_are_picked_without_sorting_the_log(log):
     assert "SortAggregate" not in _plan(hourly.int_bikes_docked_hourly(log))
 
 
+def test_spells_are_found_with_one_pass_of_readings(log):
+    plan = _plan(usage.station_outage_spells(log))
+    # Readings once, then what is left of them by station.
+    assert plan.count("Exchange") == 2
+
+
 def test_history_joins_only_the_replaced_versions(log):
     assert sum("Join" in step for step in _plan(history.snapshot_history(log))) == 1
 
