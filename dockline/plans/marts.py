@@ -21,7 +21,7 @@ from dockline.functions.scalars import (
     station_capacity,
     to_wallclock,
 )
-from dockline.operators.latest import latest_per_key
+from dockline.operators.latest import latest_per_key, newest_rows, time_order
 from dockline.plans.hourly import horizon_start, hourly_occupancy, since
 from dockline.plans.staging import keyed_station_rows
 
@@ -202,8 +202,9 @@ def mart_station_problem_summary(
 
 def latest_reading_per_station(log: DataFrame) -> DataFrame:
     """Each station's latest reading, whatever its values (raw-typed)."""
+    rows = keyed_station_rows(log)
     return latest_per_key(
-        keyed_station_rows(log),
+        newest_rows(rows, "station_id", time_order("snapshot_ts_utc", "loaded_at_utc")),
         ["station_id"],
         ["snapshot_ts_utc", "loaded_at_utc"],
         ["snapshot_ts_utc", "free_bikes", "empty_slots", "name", "lat", "lon"],

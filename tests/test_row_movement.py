@@ -44,6 +44,19 @@ def test_hourly_readings_are_picked_without_sorting_the_log(log):
     assert "SortAggregate" not in _plan(hourly.int_bikes_docked_hourly(log))
 
 
+def _sorts_before_the_newest_are_picked(df) -> bool:
+    plan = _plan(df)
+    return "Sort" in plan[plan.index("BroadcastHashJoin") :]
+
+
+def test_current_status_sorts_only_the_newest_rows(log):
+    assert not _sorts_before_the_newest_are_picked(marts.mart_station_status_current(log))
+
+
+def test_registry_sorts_only_the_newest_rows(log):
+    assert not _sorts_before_the_newest_are_picked(registry.station_states(log))
+
+
 def test_spells_are_found_with_one_pass_of_readings(log):
     plan = _plan(usage.station_outage_spells(log))
     # Readings once, then what is left of them by station.
