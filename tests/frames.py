@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime
 import math
+import time
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = ["station_snapshot", "weather_hourly", "station_payloads", "weather_payloads"]
 
@@ -45,6 +47,17 @@ def normalized_rows(pdf: pd.DataFrame, columns) -> list[tuple]:
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def shuffled_files(spark: SparkSession, besides: set[Path] = frozenset()) -> set[Path]:
+    """Files of shuffled rows on this session's disk; those beyond ``besides`` get a few seconds to go, as Spark frees them on the side."""
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    for _ in range(20):
+        found = {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")} - besides
+        if not found or not besides:
+            break
+        time.sleep(0.25)
+    return found
+
+
 def spark_frame(df: DataFrame) -> pd.DataFrame:
     return df.toPandas()
 
