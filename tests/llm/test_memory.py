@@ -3,8 +3,10 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from dockline.llm.tables import dense, kept, may_hold, membership
+from dockline.llm.toxicity import _stem_counts
 from tests.frames import shuffled_files
 
 
@@ -32,3 +34,19 @@ def test_a_kept_table_leaves_no_shuffled_rows_behind(spark):
     rows = kept(spark.range(1000).repartition(3, "id"))
     assert not shuffled_files(spark, besides=before)
     assert rows.count() == 1000
+
+
+def test_counting_word_beginnings_takes_little_memory_however_many_texts_come_at_once():
+    # Made-up texts of random letters, all with one word in common.
+    letters = np.random.default_rng(1).integers(97, 123, (2000, 200, 9), dtype=np.uint8)
+    letters[:, :, 8] = 32
+    texts = pa.array(["shared " + row.tobytes().decode() for row in letters])
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    tracemalloc.start()
+    try:
+        shared = sum(max(part.column("texts").to_pylist()) for part in _stem_counts(None)([batch]))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert shared == 2000
+    assert most < 50e6
