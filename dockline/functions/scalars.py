@@ -59,7 +59,8 @@ def round_half_away(c: ColumnOrName, places: int = 1) -> Column:
     decimal (decimal ``round`` is half-up, i.e. away from zero).
     """
     x = _col(c).cast("double")
-    return F.round(_to_15_digits(x), places).cast("double")
+    # In a lambda, as the branches would make the code generated for a whole query too long for the JVM to compile.
+    return F.get(F.transform(F.array(x), lambda value: F.round(_to_15_digits(value), places).cast("double")), F.lit(0))
 
 
 def calculate_percentage(

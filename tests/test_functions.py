@@ -22,6 +22,14 @@ def test_round_half_away_negative_and_large(spark):
     assert got == [-0.3, 0.1, 1234.3, None]
 
 
+def test_a_query_with_percentages_is_short_enough_to_compile(spark):
+    df = spark.range(9).selectExpr("id % 5 as n", "id % 7 as d").select(S.calculate_percentage("n", "d"))
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(df._jdf.queryExecution().executedPlan())
+    # The JVM only interprets methods of more than 8000 bytes.
+    assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
+
+
 def test_safe_divide(spark):
     got = one(spark, S.safe_divide("n", "d"), [(1, 0), (1, None), (None, 2), (3, 4)], "n int, d int")
     assert got == [0.0, 0.0, None, 0.75]
