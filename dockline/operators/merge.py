@@ -50,11 +50,14 @@ def _struct(cols: Sequence[str]):
 
 
 def _by_reading(rows: DataFrame, part: str | None) -> GroupedData:
-    """Rows grouped by reading, each sent once to the task of its reading or, if given, of its table partition.
+    """Rows grouped by reading, each sent once to the task of its station and day or, if given, of its table partition.
 
-    Few rows share a reading, so combining them before they are sent would save nothing.
+    Few rows share a reading, so combining them before they are sent would save
+    nothing; a station's rows are alike, and take less when they are sent together.
     """
-    return rows.repartition(part).groupBy(part, *READING) if part else rows.repartition(*READING).groupBy(*READING)
+    if part:
+        return rows.repartition(part).groupBy(part, *READING)
+    return rows.withColumn("_day", F.to_date("snapshot_ts_utc")).repartition("station_id", "_day").groupBy("_day", *READING)
 
 
 def upsert_station_snapshots(log: DataFrame) -> DataFrame:
@@ -80,9 +83,8 @@ def fold_station_log(log: DataFrame, load: int = LOG_LOAD, part: str | None = No
     With ``part``, a column that follows from the reading's time, the result
     keeps it and has the rows of each of its values in one task.
     """
-    rows = keyed_station_rows(log).withColumn("v_ts", F.col("loaded_at_utc"))
-    out = _by_reading(rows, part).agg(
-        F.max_by(_struct([*STATION_VALUES, "v_ts"]), F.col("loaded_at_utc")).alias("v"),
+    out = _by_reading(keyed_station_rows(log), part).agg(
+        F.max_by(F.struct(*STATION_VALUES, F.col("loaded_at_utc").alias("v_ts")), F.col("loaded_at_utc")).alias("v"),
         F.min_by(_struct(["source", "loaded_at_utc"]), F.col("loaded_at_utc")).alias("f"),
     )
     return out.select(

@@ -26,12 +26,14 @@ def keyed_station_rows(log: DataFrame) -> DataFrame:
 def station_readings(log: DataFrame, day: str | None = None) -> DataFrame:
     """One raw-typed row per reading: the latest load of each station and time.
 
-    With ``day``, the result has the reading's date by that name, and each station's days whole in one task.
+    Each station's days are whole in one task: rows that are alike lie together
+    and take less when they are sent.  With ``day``, the result has the
+    reading's date by that name.
     """
-    rows, keys = keyed_station_rows(log), ["station_id", "snapshot_ts_utc"]
-    if day:
-        rows, keys = rows.withColumn(day, F.to_date("snapshot_ts_utc")), [*keys, day]
-    return latest_version(rows, keys, "loaded_at_utc", [*STATION_VALUES, "loaded_at_utc"], ["station_id", day] if day else ())
+    date = day or "_day"
+    rows = keyed_station_rows(log).withColumn(date, F.to_date("snapshot_ts_utc"))
+    found = latest_version(rows, ["station_id", "snapshot_ts_utc", date], "loaded_at_utc", [*STATION_VALUES, "loaded_at_utc"], ["station_id", date])
+    return found if day else found.drop(date)
 
 
 def staged_columns(readings: DataFrame) -> DataFrame:

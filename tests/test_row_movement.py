@@ -8,6 +8,7 @@ from dockline.operators import history, merge
 from dockline.operators.latest import newest_numbers, time_order
 from dockline.plans import hourly, marts, registry, staging, usage
 from dockline.plans.ingest import HOUR_PART, _hourly
+from dockline.session import GROUPING_PARTS, SCAN_BYTES, use_utc
 from dockline.sources import raw
 
 
@@ -28,6 +29,21 @@ def test_loads_of_a_reading_are_sent_unsorted_and_once(log):
     assert not {"Sort", "SortAggregate", "HashAggregate"} & set(plan[plan.index("Exchange") :])
 
 
+@pytest.mark.parametrize("readings", [staging.stg_station_snapshot, merge.upsert_station_snapshots])
+def test_a_stations_day_is_sent_together(log, readings):
+    (sent,) = re.findall(r"Exchange hashpartitioning\(([^)]*)", readings(log)._jdf.queryExecution().executedPlan().toString())
+    assert [re.sub(r"#.*", "", part.strip()) for part in sent.split(",")][:2] == ["station_id", "_day"]
+
+
+def test_tasks_stay_small_on_long_logs_and_tighter_settings_stay(spark):
+    scan, parts = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    for before, after in (("128m", str(SCAN_BYTES)), ("1m", str(1 << 20))):
+        session = spark.newSession()
+        session.conf.set(scan, before)
+        use_utc(session)
+        assert (session.conf.get(scan), session.conf.get(parts)) == (after, str(GROUPING_PARTS))
+
+
 def test_a_stored_station_table_is_sent_once_by_its_partition(log):
     plan = _plan(merge.fold_station_log(_hourly(log, "snapshot_ts_utc"), part=HOUR_PART))
     assert plan.count("Exchange") == 1
